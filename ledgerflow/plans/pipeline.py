@@ -16,6 +16,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ledgerflow.materialize import reuse
 from ledgerflow.operators import audit as audit_ops
 from ledgerflow.operators import reconcile
 from ledgerflow.operators import register as register_ops
@@ -77,7 +78,8 @@ class MonthEnd:
 
     @cached_property
     def records(self) -> DataFrame:
-        return file_records(self.lines)
+        # Read twice: once for each file's header, once for its data records.
+        return reuse(file_records(self.lines))
 
     @cached_property
     def delimiters(self) -> DataFrame:
@@ -89,7 +91,8 @@ class MonthEnd:
 
     @cached_property
     def raw_statements(self) -> DataFrame:
-        return st.raw_statements(self.records, self.headers)
+        # Read by validation, typing and every statement query: computed once.
+        return reuse(st.raw_statements(self.records, self.headers))
 
     @cached_property
     def statements_with_source(self) -> DataFrame:

@@ -2,24 +2,40 @@
 
 A record ends at a line end outside double quotes, so a quoted field may span
 lines. Whether a line starts a record depends on the parity of all quote
-characters before it in the file: a running sum, computed with
-``blocked_running_sum`` so that a very long file is still spread over many
-tasks. A second running sum numbers the records, and the lines of each record
-are joined back together.
+characters before it in its file, and the record number counts the starts so
+far: two running sums over the file.
+
+A file may be very long, so lines are cut into blocks of ``block_size``
+consecutive lines and shuffled once, by (file, block). Inside a block a window
+computes the running quote count and, for both possible parities of the
+quotes before the block, the running number of record starts. A per-block
+summary (one row per block, computed from the same shuffled data) gives each
+block its true parity and record offset, and a join back picks the right
+case for every line. Lines that open and close their own record (nearly all)
+are records as they are; only lines of multi-line records are grouped. The
+windowed lines feed both the summary and the join back, so they are
+materialised once (``ledgerflow.materialize.reuse``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.operators.windows import blocked_running_sum
+from ledgerflow.materialize import reuse
 
 FILE_KEY = ("source", "source_id", "member")
 
 RECORD_COLUMNS = ("source", "source_id", "member", "received_at", "record_no", "first_line_no", "text")
 
 
+def _clean_lines(lines: DataFrame) -> DataFrame:
+    text = F.col("text")
+    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
+    text = F.when(F.col("source") == "loose", F.regexp_replace(text, "\r\\z", "")).otherwise(text)
+    return lines.filter(~F.col("trailing")).select(*FILE_KEY, "received_at", "line_no", text.alias("text"))
+
+
 def file_records(lines: DataFrame, block_size: int = 4096) -> DataFrame:
     """One row per CSV record of every file in ``lines`` (the common line shape).
 
@@ -28,34 +44,64 @@ def file_records(lines: DataFrame, block_size: int = 4096) -> DataFrame:
     ``\\r``. A byte order mark at the start of line 1 is dropped, blank records
     are kept as ''.
     """
-    text = F.col("text")
-    text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
-    text = F.when(F.col("source") == "loose", F.regexp_replace(text, "\r\\z", "")).otherwise(text)
-    body = lines.filter(~F.col("trailing")).select(
+    block = ["__block"]
+    body = _clean_lines(lines)
+    body = body.withColumn("__q", F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit(""))))
+    body = body.withColumn("__block", F.floor(F.col("line_no") / F.lit(block_size)))
+    body = body.repartition(*FILE_KEY, *block)
+
+    w = Window.partitionBy(*FILE_KEY, *block).orderBy("line_no")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = body.withColumn(
+        "__qx", F.coalesce(F.sum("__q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    )
+    even = (F.col("__qx") % 2 == 0).cast("int")
+    local = local.withColumn("__r0", F.sum(even).over(upto)).withColumn("__r1", F.sum(1 - even).over(upto))
+    local = reuse(local)
+
+    blocks = local.groupBy(*FILE_KEY, *block).agg(
+        F.sum("__q").alias("__bq"), F.max("__r0").alias("__s0"), F.max("__r1").alias("__s1")
+    )
+    across = Window.partitionBy(*FILE_KEY).orderBy(*block)
+    before = across.rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.withColumn("__p", F.coalesce(F.sum("__bq").over(before), F.lit(0)) % 2)
+    blocks = blocks.withColumn("__sc", F.when(F.col("__p") == 0, F.col("__s0")).otherwise(F.col("__s1")))
+    blocks = blocks.select(
+        *FILE_KEY, *block, "__p", F.coalesce(F.sum("__sc").over(before), F.lit(0)).alias("__roff")
+    )
+
+    j = local.join(blocks, [*FILE_KEY, *block], "inner")
+    parity = (F.col("__p") + F.col("__qx")) % 2
+    starts = parity == 0
+    closes = (F.col("__p") + F.col("__qx") + F.col("__q")) % 2 == 0
+    record_no = F.col("__roff") + F.when(F.col("__p") == 0, F.col("__r0")).otherwise(F.col("__r1"))
+    j = j.select(
         *FILE_KEY,
         "received_at",
         "line_no",
-        text.alias("text"),
+        "text",
+        record_no.alias("record_no"),
+        (starts & closes).alias("__single"),
     )
-    body = body.withColumn("__quotes", F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit(""))))
-    body = blocked_running_sum(
-        body, FILE_KEY, "line_no", "__quotes", "__before", block_size=block_size, inclusive=False
+
+    single = j.filter("__single").select(
+        *FILE_KEY, "received_at", "record_no", F.col("line_no").alias("first_line_no"), "text"
     )
-    body = body.withColumn("__start", (F.col("__before") % 2 == 0).cast("int"))
-    body = blocked_running_sum(body, FILE_KEY, "line_no", "__start", "record_no", block_size=block_size)
-    grouped = body.groupBy(*FILE_KEY, "record_no").agg(
+    multi = j.filter(~F.col("__single")).groupBy(*FILE_KEY, "record_no").agg(
         F.max("received_at").alias("received_at"),
         F.min("line_no").alias("first_line_no"),
-        F.sort_array(F.collect_list(F.struct("line_no", "text"))).alias("__parts"),
+        F.array_join(
+            F.transform(F.sort_array(F.collect_list(F.struct("line_no", "text"))), lambda p: p["text"]), "\n"
+        ).alias("text"),
     )
-    joined = F.array_join(F.transform("__parts", lambda p: p["text"]), "\n")
-    joined = F.when(F.col("source") == "archive", F.regexp_replace(joined, "\r\\z", "")).otherwise(joined)
-    return grouped.select(
+    both = single.unionByName(multi)
+    text = F.when(F.col("source") == "archive", F.regexp_replace("text", "\r\\z", "")).otherwise(F.col("text"))
+    return both.select(
         *FILE_KEY,
         "received_at",
         F.col("record_no").cast("int").alias("record_no"),
         F.col("first_line_no").cast("int").alias("first_line_no"),
-        joined.alias("text"),
+        text.alias("text"),
     )
 
 
