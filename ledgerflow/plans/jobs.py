@@ -359,3 +359,58 @@ def idempotent_statement_load(spark: SparkSession, folder: str) -> DataFrame:
 
     m = MonthEnd(spark, folder)
     return load_statement_sources(m, m.path("statements_by_source"))
+
+
+# Streams -----------------------------------------------------------------------------
+
+
+def _stream_setup(spark: SparkSession, folder: str, name: str):
+    from ledgerflow.streaming.continuous import StreamSources, StreamTables
+
+    m = MonthEnd(spark, folder)
+    base = folder.rstrip("/")
+    src = StreamSources(
+        archives=f"{base}/statement_archives.parquet*",
+        lines=f"{base}/statement_lines.parquet*",
+        register=f"{base}/register_entries.parquet*",
+        tariffs=m.inputs.tariffs,
+        providers=m.inputs.providers,
+        currency_codes=m.inputs.currency_codes,
+    )
+    return src, StreamTables(m.path(name))
+
+
+def streaming_statement_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Statements consolidated by a stream over the delivered files (run until caught up)."""
+    from ledgerflow.streaming import continuous as c
+
+    src, out = _stream_setup(spark, folder, "stream_statement_ingest")
+    c.start_statement_ingest(spark, src, out).awaitTermination()
+    return c.statements_table(spark, out)
+
+
+def streaming_register_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The typed register built by a stream over the register export (run until caught up)."""
+    from ledgerflow.streaming import continuous as c
+
+    src, out = _stream_setup(spark, folder, "stream_register_ingest")
+    c.start_register_ingest(spark, src, out).awaitTermination()
+    return c.register_table(spark, out)
+
+
+def streaming_register_fullness(spark: SparkSession, folder: str) -> DataFrame:
+    """Register fullness kept current by a stream over statements and register."""
+    from ledgerflow.streaming import continuous as c
+
+    src, out = _stream_setup(spark, folder, "stream_month_end")
+    c.start_month_end_refresh(spark, src, out).awaitTermination()
+    return c.fullness_table(spark, out)
+
+
+def streaming_turnover_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Report 1 kept current by a stream over statements and register."""
+    from ledgerflow.streaming import continuous as c
+
+    src, out = _stream_setup(spark, folder, "stream_month_end")
+    c.start_month_end_refresh(spark, src, out).awaitTermination()
+    return c.turnover_table(spark, out)

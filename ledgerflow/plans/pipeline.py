@@ -54,15 +54,31 @@ def output_path(spark: SparkSession, folder: str, name: str) -> str:
 class MonthEnd:
     """All intermediate tables of one month-end run over the inputs in ``folder``."""
 
-    def __init__(self, spark: SparkSession, folder: str, bucket: str = "hour", inputs: Inputs | None = None):
+    def __init__(
+        self, spark: SparkSession, folder: str | None, bucket: str = "hour", inputs: Inputs | None = None
+    ):
         self.spark = spark
         self.folder = folder
         self.bucket = bucket
         self.inputs = inputs or load_inputs(spark, folder)
+        self._cached: list[DataFrame] = []
 
     def path(self, name: str) -> str:
+        if self.folder is None:
+            raise ValueError("this pipeline has no input folder to name its outputs after")
         return output_path(self.spark, self.folder, name)
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        cached = reuse(df)
+        self._cached.append(cached)
+        return cached
+
+    def release(self) -> None:
+        """Drop the caches this pipeline took (a later use recomputes them)."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
+
     # statement files -------------------------------------------------------
     @cached_property
     def archive_lines(self) -> DataFrame:
@@ -79,7 +95,7 @@ class MonthEnd:
     @cached_property
     def records(self) -> DataFrame:
         # Read twice: once for each file's header, once for its data records.
-        return reuse(file_records(self.lines))
+        return self._keep(file_records(self.lines))
 
     @cached_property
     def delimiters(self) -> DataFrame:
@@ -92,7 +108,7 @@ class MonthEnd:
     @cached_property
     def raw_statements(self) -> DataFrame:
         # Read by validation, typing and every statement query: computed once.
-        return reuse(st.raw_statements(self.records, self.headers))
+        return self._keep(st.raw_statements(self.records, self.headers))
 
     @cached_property
     def statements_with_source(self) -> DataFrame:
