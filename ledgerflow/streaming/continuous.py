@@ -59,6 +59,13 @@ class StreamSources:
     tariffs: DataFrame
     providers: DataFrame
     currency_codes: DataFrame
+    max_files_per_trigger: int | None = None
+
+    def read(self, spark: SparkSession, path: str) -> DataFrame:
+        reader = spark.readStream.schema(spark.read.parquet(path).schema)
+        if self.max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", self.max_files_per_trigger)
+        return reader.parquet(path)
 
 
 @dataclass(frozen=True)
@@ -98,16 +105,11 @@ def _arrivals(spark: SparkSession, src: StreamSources, statements: bool, registe
     """One stream of all arriving rows, tagged by ``kind``, as a union of file streams."""
     parts = []
     if statements and src.archives:
-        schema = spark.read.parquet(src.archives).schema
-        parts.append(spark.readStream.schema(schema).parquet(src.archives).select(
-            F.lit("archive").alias("kind"), *ARCHIVE_COLUMNS))
+        parts.append(src.read(spark, src.archives).select(F.lit("archive").alias("kind"), *ARCHIVE_COLUMNS))
     if statements and src.lines:
-        schema = spark.read.parquet(src.lines).schema
-        parts.append(spark.readStream.schema(schema).parquet(src.lines).select(
-            F.lit("loose").alias("kind"), *LINE_COLUMNS))
+        parts.append(src.read(spark, src.lines).select(F.lit("loose").alias("kind"), *LINE_COLUMNS))
     if register and src.register:
-        schema = spark.read.parquet(src.register).schema
-        reg = spark.readStream.schema(schema).parquet(src.register)
+        reg = src.read(spark, src.register)
         parts.append(reg.select(F.lit("register").alias("kind"), *[F.col(c).alias(f"r_{c}") for c in REGISTER_COLUMNS]))
     out = parts[0]
     for p in parts[1:]:
