@@ -153,6 +153,12 @@ def consolidate(folder: str) -> list[dict]:
             desc = get("payment info") if "payment info" in header else get("description")
             out.append(
                 dict(
+                    raw=dict(
+                        account_name=get("account_name"), datetime=get("datetime"),
+                        transaction_id=get("transaction_id"), provider_name=get("provider_name"),
+                        client_name=get("client_name"), currency=get("currency"), credit=credit,
+                        debit=debit, commission=get("commission").replace(",", "."), description=desc,
+                    ),
                     member=f["member"].split("/")[-1],
                     record_no=no,
                     received_at=f["received_at"],
@@ -329,3 +335,75 @@ def turnover(groups: dict) -> dict:
         o[0] += g["income"]
         o[1] += g["outcome"]
     return {k: (i, o, i - o) for k, (i, o) in out.items()}
+
+
+def file_facts(folder: str) -> list[dict]:
+    """Per file: delimiter counts, header, layout, description column and data records."""
+    out = []
+    for f in files(folder):
+        recs = records(f)
+        d = delimiter(f)
+        header = fields(recs[5], d) if len(recs) >= 6 else None
+        if header is None:
+            layout, desc, data = "unknown", None, 0
+        else:
+            layout = (
+                "flag" if "Debi/Credit" in header and "amount" in header
+                else "two_column" if "debit" in header and "credit" in header else "unknown"
+            )
+            desc = "payment info" if "payment info" in header else "description" if "description" in header else None
+            data = sum(1 for r in recs[6:] if r != "")
+        out.append(dict(
+            source=f["source"], source_id=f["source_id"], member=f["member"],
+            commas=f["text"].count(","), semicolons=f["text"].count(";"), delimiter=d,
+            header=header, layout=layout, description_column=desc, data_records=data,
+            received_at=f["received_at"], text=f["text"], records=recs,
+        ))
+    return out
+
+
+def statement_errors(statements: list[dict], codes: set) -> list[tuple]:
+    label = "Merging and Validating Banks' Records"
+    out = []
+    for s in statements:
+        raw = s["raw"]
+        key = f"{s['member']}:{s['record_no']}"
+        bad = []
+        if raw["account_name"] == "":
+            bad.append("account_name")
+        if stamp(raw["datetime"]) is None:
+            bad.append("datetime")
+        if raw["transaction_id"] == "":
+            bad.append("transaction_id")
+        if raw["currency"] not in codes:
+            bad.append("currency")
+        for f in ("debit", "credit", "commission"):
+            if raw[f] is None or not _MONEY.fullmatch(raw[f]):
+                bad.append(f)
+        for f in bad:
+            v = raw[f]
+            shown = f"'{v}'" if v is not None else "null"
+            out.append((label, key, f, v, f"{label} Row {key}: Invalid {f} {shown}"))
+    return out
+
+
+def neighbours(statements: list[dict]) -> dict:
+    """(member, record_no) -> (previous row, next row) in the fee-carry order."""
+    groups = defaultdict(list)
+    for s in statements:
+        groups[(s["client_name"], s["provider_name"], s["currency"])].append(s)
+    out = {}
+    for rows in groups.values():
+        rows.sort(key=lambda s: (s["datetime"] is None, s["datetime"] or datetime.min, s["member"], s["record_no"]))
+        for i, s in enumerate(rows):
+            out[(s["member"], s["record_no"])] = (rows[i - 1] if i else None, rows[i + 1] if i + 1 < len(rows) else None)
+    return out
+
+
+def register_index(register: list[dict]) -> dict:
+    index = defaultdict(list)
+    for r in register:
+        key = (strip4(r["account_name"]), r["provider_name"], r["currency"], r["amount"], r["datetime"])
+        if None not in key:
+            index[key].append(r)
+    return index
