@@ -298,6 +298,30 @@ def monthly_match_rates(credits: DataFrame, fullness: DataFrame) -> DataFrame:
     )
 
 
+def unbooked_credit_totals(fullness_with_amount: DataFrame) -> DataFrame:
+    """Per month, bank and currency: the credits not present in the register and their money.
+
+    A credit counts as unbooked when none of its fullness rows is present in
+    the register; it is counted once, with its own amount, however many
+    register rows it was paired with. Credits without a valid time are kept
+    under a NULL month.
+    """
+    per_credit = fullness_with_amount.groupBy("member", "record_no").agg(
+        F.bool_or("is_present_in_register").alias("__present"),
+        F.first("datetime").alias("datetime"),
+        F.first("provider_name").alias("provider_name"),
+        F.first("currency").alias("currency"),
+        F.first("credit").alias("credit"),
+    )
+    unbooked = per_credit.filter(~F.col("__present"))
+    return unbooked.groupBy(
+        F.date_format("datetime", "yyyy-MM").alias("year_month"), "provider_name", "currency"
+    ).agg(
+        F.count(F.lit(1)).alias("unbooked_credits"),
+        F.sum("credit").cast("decimal(38,4)").alias("unbooked_amount"),
+    )
+
+
 def near_miss_credits(
     fullness_with_amount: DataFrame, typed: DataFrame, max_seconds: int = 1, max_amount: str = "0.01"
 ) -> DataFrame:

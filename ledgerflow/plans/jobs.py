@@ -234,6 +234,11 @@ def near_miss_credits(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.near_miss_credits(m.fullness_with_amount, m.typed_register)
 
 
+def unbooked_credit_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits missing from the register and their amount, per month, bank and currency."""
+    return reconcile.unbooked_credit_totals(MonthEnd(spark, folder).fullness_with_amount)
+
+
 def register_income_without_credit(spark: SparkSession, folder: str) -> DataFrame:
     """Register income entries no bank credit supports."""
     m = MonthEnd(spark, folder)

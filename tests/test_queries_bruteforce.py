@@ -236,3 +236,19 @@ def test_ordered_statement_export(spark, case):
     full.sort(key=key)
     exp = Counter((i, f["member"], f["record_no"], f["register_row_no"]) for i, f in enumerate(full, 1))
     assert rows(spark, "ordered_statement_export", case["folder"]) == exp
+
+
+def test_unbooked_credit_totals(spark, case):
+    present = defaultdict(bool)
+    for f in case["full"]:
+        present[(f["member"], f["record_no"])] |= f["is_present_in_register"]
+    groups = defaultdict(lambda: [0, Decimal(0)])
+    for c in case["credits"]:
+        if present[(c["member"], c["record_no"])]:
+            continue
+        ym = c["datetime"].strftime("%Y-%m") if c["datetime"] else None
+        g = groups[(ym, c["provider_name"], c["currency"])]
+        g[0] += 1
+        g[1] += c["credit"]
+    exp = Counter(k + (n, t) for k, (n, t) in groups.items())
+    assert rows(spark, "unbooked_credit_totals", case["folder"]) == exp
