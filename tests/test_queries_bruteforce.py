@@ -252,3 +252,56 @@ def test_unbooked_credit_totals(spark, case):
         g[1] += c["credit"]
     exp = Counter(k + (n, t) for k, (n, t) in groups.items())
     assert rows(spark, "unbooked_credit_totals", case["folder"]) == exp
+
+
+def test_carried_commissions(spark, case):
+    nb = bf.neighbours(case["statements"])
+    exp = Counter()
+    for s in case["statements"]:
+        _, nxt = nb[(s["member"], s["record_no"])]
+        carried = s["credit"] is not None and nxt is not None and nxt["debit"] is not None and s["credit"] == nxt["debit"]
+        exp[(s["member"], s["record_no"], s["credit"], s["debit"], nxt["commission"] if carried else s["commission"], carried)] += 1
+    assert rows(spark, "carried_commissions", case["folder"]) == exp
+
+
+def test_monthly_match_rates(spark, case):
+    present = defaultdict(bool)
+    for f in case["full"]:
+        present[(f["member"], f["record_no"])] |= f["is_present_in_register"]
+    groups = defaultdict(lambda: [0, 0])
+    for c in case["credits"]:
+        if c["datetime"] is None:
+            continue
+        g = groups[(c["datetime"].strftime("%Y-%m"), c["provider_name"], c["currency"])]
+        g[0] += 1
+        g[1] += present[(c["member"], c["record_no"])]
+    exp = Counter(k + (n, m, m / n) for k, (n, m) in groups.items())
+    assert rows(spark, "monthly_match_rates", case["folder"]) == exp
+
+
+def test_commission_discrepancies(spark, case):
+    audit = bf.audit(case["full"], case["tariffs"])
+    groups = defaultdict(list)
+    for a in audit:
+        groups[(a["provider_name"], a["currency"])].append(a)
+    exp = Counter()
+    for k, rs in groups.items():
+        var = [a["commission_variance"] for a in rs if a["commission_variance"] is not None]
+        exp[k + (
+            len(rs),
+            sum(1 for a in rs if not a["is_correct_commission"]),
+            sum(1 for a in rs if not a["is_within_tolerance"]),
+            sum(var, Decimal(0)),
+            max((abs(v) for v in var), default=None),
+        )] += 1
+    assert rows(spark, "commission_discrepancies", case["folder"]) == exp
+
+
+def test_validation_error_counts(spark, case):
+    errors = bf.statement_errors(case["statements"], case["codes"])
+    errors += [tuple(r) for r in jobs.register_validation_errors(spark, case["folder"]).collect()]
+    groups = defaultdict(list)
+    for label, _key, field, value, _msg in errors:
+        groups[(label, field)].append(value)
+    exp = Counter(k + (len(v), len(set(v))) for k, v in groups.items())
+    assert rows(spark, "validation_error_counts", case["folder"]) == exp
