@@ -121,7 +121,8 @@ class MonthEnd:
     # register --------------------------------------------------------------
     @cached_property
     def typed_register(self) -> DataFrame:
-        return register_ops.typed_register(self.inputs.register)
+        # Read by the credit match and again by the ledger: parsed once.
+        return self._keep(register_ops.typed_register(self.inputs.register))
 
     # reconciliation ----------------------------------------------------------
     @cached_property

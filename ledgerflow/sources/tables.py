@@ -56,28 +56,30 @@ class Inputs:
     currency_codes: DataFrame
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
     """Spread a table over at least ``min_partitions`` tasks when its scan gives fewer.
 
     A table stored as one file with one row group is read by a single task,
     and everything up to the first shuffle (unzipping, parsing, validation)
     would run there. Large tables arrive as many files and are left alone, so
     this adds a shuffle only where the input is too coarse to use the cluster.
+    Rows are hashed on ``keys`` (a row identity), which needs no sort, unlike
+    round-robin partitioning.
     """
     spark = df.sparkSession
     want = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
         return df
-    return df.repartition(want)
+    return df.repartition(want, *keys) if keys else df.repartition(want)
 
 
 def load_inputs(spark: SparkSession, folder: str) -> Inputs:
     """Open every input table in ``folder`` (lazy: only footers are read)."""
     t = {name: read_table(spark, folder, name) for name in TABLE_NAMES}
     return Inputs(
-        archives=spread(t["statement_archives"]),
-        lines=spread(t["statement_lines"]),
-        register=spread(t["register_entries"]),
+        archives=spread(t["statement_archives"], "archive_id"),
+        lines=spread(t["statement_lines"], "file_id", "line_no"),
+        register=spread(t["register_entries"], "row_no"),
         tariffs=tariff_table(t["tariffs"]),
         providers=t["providers"],
         currency_codes=t["currency_codes"],
