@@ -121,8 +121,13 @@ class MonthEnd:
     # register --------------------------------------------------------------
     @cached_property
     def typed_register(self) -> DataFrame:
+        # Lazy, so a query that needs a few columns scans only those.
+        return register_ops.typed_register(self.inputs.register)
+
+    @cached_property
+    def shared_register(self) -> DataFrame:
         # Read by the credit match and again by the ledger: parsed once.
-        return self._keep(register_ops.typed_register(self.inputs.register))
+        return self._keep(self.typed_register)
 
     # reconciliation ----------------------------------------------------------
     @cached_property
@@ -131,11 +136,11 @@ class MonthEnd:
 
     @cached_property
     def fullness(self) -> DataFrame:
-        return reconcile.register_fullness(self.credits, self.typed_register)
+        return reconcile.register_fullness(self.credits, self.shared_register)
 
     @cached_property
     def fullness_with_amount(self) -> DataFrame:
-        return reconcile.register_fullness(self.credits, self.typed_register, keep_credit=True)
+        return reconcile.register_fullness(self.credits, self.shared_register, keep_credit=True)
 
     @cached_property
     def audit(self) -> DataFrame:
@@ -144,7 +149,7 @@ class MonthEnd:
     # reports -------------------------------------------------------------------
     @cached_property
     def ledger(self) -> DataFrame:
-        return reports.ledger_measures(self.typed_register, self.audit, self.inputs.tariffs, self.inputs.providers)
+        return reports.ledger_measures(self.shared_register, self.audit, self.inputs.tariffs, self.inputs.providers)
 
     @cached_property
     def base(self) -> DataFrame:

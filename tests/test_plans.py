@@ -24,6 +24,8 @@ def test_fee_schedule_is_broadcast(spark, sf001):
 
 
 def test_register_scan_is_pruned(spark, sf001):
+    # Cached data is matched by plan; without a cache the scan itself must be pruned.
+    spark.catalog.clearCache()
     plan = _plan(jobs.account_suffix_mismatch(spark, sf001))
     scan = [line for line in plan.splitlines() if "FileScan parquet" in line and "register_entries" in line][0]
     assert "commentary" not in scan and "amount" not in scan
