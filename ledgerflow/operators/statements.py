@@ -229,10 +229,9 @@ def late_statement_rows(statements_with_source: DataFrame, grace_days: int = 5)
     month_end = F.add_months(F.date_trunc("month", "datetime"), 1).cast("timestamp_ntz")
     s = s.withColumn("__end", month_end)
     due = F.col("__end") + F.make_dt_interval(F.lit(grace_days))
-    days = F.floor(
-        (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("__end").cast("timestamp")))
-        / F.lit(86_400_000_000)
-    )
+    # Whole days between two zone-less times; the difference is positive here,
+    # so truncation is rounding down.
+    days = F.timestamp_diff("DAY", F.col("__end"), F.col("received_at"))
     return s.filter(F.col("received_at") > due).select(
         "member",
         "record_no",
