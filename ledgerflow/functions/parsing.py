@@ -81,16 +81,22 @@ def effective_rate(fee: Column | str, amount: Column | str) -> Column:
 
 
 def _field_pattern(delimiter: str) -> str:
-    # A field is either a quoted run (quotes doubled inside, line breaks allowed)
-    # or any run of non-delimiter characters. Possessive quantifiers keep the
-    # regex engine from recursing on long fields.
+    # Every field is matched together with the delimiter before it (the text
+    # gets one delimiter in front), so no match is empty and empty fields are
+    # never skipped. A field is a quoted run (quotes doubled inside, line
+    # breaks allowed, text after the closing quote kept) or any run of
+    # non-delimiter characters. Possessive quantifiers keep the regex engine
+    # from recursing on long fields.
     d = "\\" + delimiter if delimiter in ".^$|?*+()[]{}\\" else delimiter
-    return '(?:^|' + d + ')("(?:[^"]++|"")*+"|[^' + d + ']*+)'
+    return d + '("(?:[^"]++|"")*+"[^' + d + ']*+|[^' + d + ']*+)'
 
 
 COMMA_FIELDS = _field_pattern(",")
 SEMICOLON_FIELDS = _field_pattern(";")
 
+_QUOTED_HEAD = '^"((?:[^"]++|"")*+)"'
+_QUOTED_TAIL = '(?s)^"(?:[^"]++|"")*+"(.*)$'
+
 
 def csv_fields(text: Column | str, delimiter: Column | str) -> Column:
     """Split one CSV record into its fields, honouring double-quote quoting.
@@ -100,13 +106,14 @@ def csv_fields(text: Column | str, delimiter: Column | str) -> Column:
     An empty record gives an empty array.
     """
     text, delimiter = _col(text), _col(delimiter)
-    raw = F.when(delimiter == ",", F.regexp_extract_all(text, F.lit(COMMA_FIELDS), 1)).otherwise(
-        F.regexp_extract_all(text, F.lit(SEMICOLON_FIELDS), 1)
+    prefixed = F.concat(delimiter, text)
+    raw = F.when(delimiter == ",", F.regexp_extract_all(prefixed, F.lit(COMMA_FIELDS), 1)).otherwise(
+        F.regexp_extract_all(prefixed, F.lit(SEMICOLON_FIELDS), 1)
     )
 
     def unquote(x: Column) -> Column:
-        quoted = x.startswith('"') & x.endswith('"') & (F.length(x) >= 2)
-        inner = F.substring(x, F.lit(2), F.length(x) - 2)
-        return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(x)
+        quoted = x.rlike(_QUOTED_HEAD)
+        inner = F.replace(F.regexp_extract(x, _QUOTED_HEAD, 1), F.lit('""'), F.lit('"'))
+        return F.when(quoted, F.concat(inner, F.regexp_extract(x, _QUOTED_TAIL, 1))).otherwise(x)
 
     return F.when(text == "", F.array().cast("array<string>")).otherwise(F.transform(raw, unquote))

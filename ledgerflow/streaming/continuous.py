@@ -51,7 +51,7 @@ REGISTER_COLUMNS = (
 
 @dataclass(frozen=True)
 class StreamSources:
-    """Paths (or globs) of the arriving tables, and the fixed reference tables."""
+    """Paths (or globs) of the arriving tables, and the fixed lookup tables."""
 
     archives: str | None
     lines: str | None
