@@ -132,20 +132,36 @@ def ordered_positions(
     order: Sequence[Column],
     bucket: Sequence[Column],
     out_col: str = "position",
+    group_levels: int | None = None,
 ) -> DataFrame:
     """Number rows 1..n in a total ``order`` without moving all rows to one task.
 
     ``bucket`` is an order-preserving coarsening of ``order`` (same rules as in
-    ``neighbour_values``). Bucket sizes are counted, their running offsets are
-    taken over the bucket table (one row per bucket), and each bucket numbers
-    its own rows.
+    ``neighbour_values``); its first ``group_levels`` columns (default: all but
+    the last) form a coarser group. Bucket sizes are counted; groups get
+    running offsets over the group table, one row per group, in one ordered
+    partition; buckets get running offsets inside their group, one partition
+    per group; and each bucket numbers its own rows.
     """
     bcols = [f"__p{i}" for i in range(len(bucket))]
+    levels = len(bcols) - 1 if group_levels is None else group_levels
+    gcols, inner = bcols[:levels], bcols[levels:]
     rows = df.select("*", *[b.alias(n) for b, n in zip(bucket, bcols)])
-    bucket_order = [F.col(b).asc_nulls_last() for b in bcols]
     sizes = rows.groupBy(*bcols).agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy(*bucket_order).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(*bcols, F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    groups = sizes.groupBy(*gcols).agg(F.sum("__n").alias("__gn"))
+    g_before = Window.orderBy(*[F.col(c).asc_nulls_last() for c in gcols]).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    groups = groups.select(*gcols, F.coalesce(F.sum("__gn").over(g_before), F.lit(0)).alias("__goff"))
+    b_before = (
+        Window.partitionBy(*gcols)
+        .orderBy(*[F.col(c).asc_nulls_last() for c in inner])
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    sizes = sizes.select(*bcols, F.coalesce(F.sum("__n").over(b_before), F.lit(0)).alias("__boff"))
+    offsets = sizes.join(groups, [sizes[c].eqNullSafe(groups[c]) for c in gcols], "inner").select(
+        *[sizes[c] for c in bcols], (F.col("__goff") + F.col("__boff")).alias("__off")
+    )
     cond = [rows[b].eqNullSafe(offsets[b]) for b in bcols]
     joined = rows.join(offsets, cond, "inner").select(rows["*"], offsets["__off"])
     within = Window.partitionBy(*[joined[b] for b in bcols]).orderBy(*order)
