@@ -1,6 +1,6 @@
 """Streams over inputs that arrive in pieces, with a stop and restart in between.
 
-The inputs of the smallest folder are cut into many Parquet files (whole
+The inputs of the smallest folder and of the odd folder are cut into many Parquet files (whole
 archives and whole loose files per piece, register entries in row ranges) and
 delivered to landing folders in two waves; a stream runs to completion after
 each wave with the same checkpoint. The final tables must equal the batch jobs.
@@ -49,13 +49,14 @@ def _land(folder, landing, wave):
             pq.write_table(piece, f"{landing}/{name}/part-{i:03d}.parquet")
 
 
-@pytest.fixture(scope="module")
-def streamed(spark, sf001):
+@pytest.fixture(scope="module", params=["sf001", "odd"])
+def streamed(request, spark):
+    folder = request.getfixturevalue(request.param)
     landing = tempfile.mkdtemp(prefix="run-")
-    m = MonthEnd(spark, sf001)
+    m = MonthEnd(spark, folder)
     out = c.StreamTables(os.path.join(landing, "out"))
     for wave in (0, 1):
-        _land(sf001, landing, wave)
+        _land(folder, landing, wave)
         src = c.StreamSources(
             archives=f"{landing}/archives",
             lines=f"{landing}/lines",
