@@ -75,7 +75,7 @@ Rule = Callable[[list[str], dict[str, np.ndarray]], np.ndarray]
 RULES: dict[str, Rule] = {
     "symbols": lambda texts, n: 10 * n["n_symbols"] > n["n_words"],
     "word length": lambda texts, n: (n["word_chars"] < 2 * n["n_words"]) | (n["word_chars"] > 15 * n["n_words"]),
-    "repeated lines": lambda texts, n: np.array([10 * d > 3 * (t.count("\n") + 1) for t, d in zip(texts, n["n_dup_lines"].tolist())], bool),
+    "repeated lines": lambda texts, n: np.array([2 * d > t.count("\n") + 1 for t, d in zip(texts, n["n_dup_lines"].tolist())], bool),
     "stuttering": lambda texts, n: 5 * n["n_same_as_last"] > n["n_words"],
     "upper case": lambda texts, n: np.array([_shouted(t) for t in texts], bool),
     "no letters": lambda texts, n: np.array([2 * sum(map(str.isalpha, t)) < w for t, w in zip(texts, n["word_chars"].tolist())], bool),
