@@ -21,12 +21,12 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import identified, slices
+from ledgerflow.llm.common import SLICE_BYTES, identified, slices
 from ledgerflow.llm.tokens import encoder
 
 WINDOW = 2048
 #: Ids that are packed together. More would hardly make windows more equal.
-TOGETHER = 1 << 19
+TOGETHER = 1 << 18
 
 #: Of a document: its number, first id and number of ids.
 Piece = tuple[int, int, int]
@@ -35,18 +35,20 @@ Piece = tuple[int, int, int]
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
     """Deal items to ``windows`` lists of nearly equal total size; returns each list's item numbers."""
     tie = count()
-    # A partition: its totals less the least of them, in descending order, and the items of each.
-    heap = [(-size, next(tie), [size] + [0] * (windows - 1), [[i]] + [[] for _ in range(windows - 1)]) for i, size in enumerate(sizes)]
+    # A partition: total and items of its windows that hold any, fullest first. The largest imbalance is merged first.
+    heap = [(-size, next(tie), [(size, [i])]) for i, size in enumerate(sizes)]
     heapq.heapify(heap)
     while len(heap) > 1:
-        _, _, totals, items = heapq.heappop(heap)
-        _, _, others, more = heapq.heappop(heap)
-        merged = np.array(totals) + np.array(others[::-1])
-        order = np.argsort(-merged, kind="stable")
-        joined = [a + b if a and b else a or b for a, b in zip(items, reversed(more))]
-        level = merged[order] - merged[order[-1]]
-        heapq.heappush(heap, (-int(level[0]), next(tie), level.tolist(), [joined[i] for i in order]))
-    return heap[0][3] if heap else [[] for _ in range(windows)]
+        one, other = heapq.heappop(heap)[2], heapq.heappop(heap)[2]
+        # Fullest to emptiest: only windows beyond the number there are have to share.
+        alone = len(one) - max(0, len(one) + len(other) - windows)
+        apart = len(other) - (len(one) - alone)
+        shared = [(a + b, items + more) for (a, items), (b, more) in zip(one[alone:], reversed(other[apart:]))]
+        merged = sorted(one[:alone] + shared + other[:apart], key=lambda w: -w[0])
+        least = merged[-1][0] if len(merged) == windows else 0
+        heapq.heappush(heap, (least - merged[0][0], next(tie), merged))
+    dealt = [items for _, items in heap[0][2]] if heap else []
+    return dealt + [[] for _ in range(windows - len(dealt))]
 
 
 def _take(pieces: list[Piece], size: int) -> list[Piece]:
@@ -110,9 +112,9 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, window
         nonlocal id_type
         following = TaskContext.get().partitionId() << 36
         doc_ids, ids, waiting = [], [], 0
-        for batch in slices(batches):
+        for batch in slices(batches, limit=4 * SLICE_BYTES):
             id_type = batch.schema.field("doc_id").type
-            for doc_id, coded in zip(batch.column("doc_id").to_pylist(), encoder(shared.value).encode(batch.column("text").to_pylist(), end_id)):
+            for doc_id, coded in zip(batch.column("doc_id").to_pylist(), encoder(shared.value).encode(batch.column("text"), end_id)):
                 doc_ids.append(doc_id)
                 ids.append(coded)
                 waiting += len(coded)

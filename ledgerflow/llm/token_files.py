@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.llm.common import identified, slices
+from ledgerflow.llm.common import SLICE_BYTES, identified, slices
 from ledgerflow.llm.tokens import encoder
 
 #: Ids in a sequence, and sequences in a record batch.
@@ -89,13 +89,13 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part = TaskContext.get().partitionId()
         writer = None
-        for batch in slices(batches):
+        for batch in slices(batches, limit=4 * SLICE_BYTES):
             if writer is None:
                 store, root = _open(folder)
                 store.create_dir(root)
                 name = f"part-{part:05d}-{uuid.uuid4().hex}"
                 writer = _Writer(store, f"{root}/{name}", pa.uint16() if small_ids else pa.uint32())
-            writer.add(batch.column("doc_id").to_pylist(), encoder(shared.value).encode(batch.column("text").to_pylist(), end_id))
+            writer.add(batch.column("doc_id").to_pylist(), encoder(shared.value).encode(batch.column("text"), end_id))
         if writer:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"part": part, "path": f"{folder}/{name}", "n_ids": writer.n_ids}])

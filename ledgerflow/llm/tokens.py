@@ -3,18 +3,17 @@
 from __future__ import annotations
 
 import os
-import re
-from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
-#: Characters with the Unicode property White_Space.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-#: White space with the word after it, or at the end of a text alone.
-_CHUNK = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
+#: White space, by the Unicode property of that name, and a letter before an ASCII sign. (U+0130 ends in a mark once in lower case.)
+_SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
+_WORD_END = r"([^\PL\x{130}])([!-/:-@\[-`{-~])"
 #: Chunks remembered by each Python worker.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -26,10 +25,10 @@ def tokenizer_json(name: str, folder: str | None = None) -> str:
 class Encoder:
     """Encodes texts chunk by chunk and remembers the ids of each chunk.
 
-    A chunk is a word with the white space before it. The tokenizers used here
-    split a text before such white space at the latest, so the ids of a text are
-    those of its chunks in a row. Words repeat, so most are only looked up. The
-    strings of special tokens are treated as ordinary text.
+    Chunks begin at white space and at a sign after a letter. The tokenizers used here
+    split a text there anyway, so the ids of a text are those of its chunks in a row.
+    Words repeat, so most chunks are only looked up. The strings of special tokens are
+    treated as ordinary text.
     """
 
     def __init__(self, json: str):
@@ -40,17 +39,35 @@ class Encoder:
         self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._known: dict[str, bytes] = {}
 
-    def encode(self, texts: Iterable[str | None], end_id: int) -> list[np.ndarray]:
-        """Ids of each text with ``end_id`` after them; a null text is an empty one."""
-        chunks = [_CHUNK.findall(text or "") for text in texts]
+    def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
+        """Ids (unsigned 32-bit) of each text with ``end_id`` after them; a null text is an empty one."""
+        texts = pc.fill_null(texts, "")
+        mark = next(c for c in map(chr, range(0xE000, 0xF900)) if not pc.any(pc.match_substring(texts, c)).as_py())
+        marked = pc.replace_substring_regex(texts, _SPACE, mark + r"\0")
+        lists = pc.split_pattern(pc.replace_substring_regex(marked, _WORD_END, rf"\1{mark}\2"), mark)
+        coded = lists.flatten().dictionary_encode()
+        parts = self._ids(coded.dictionary.to_pylist())
+        sizes = np.fromiter(map(len, parts), np.int32, len(parts)) // 4
+        distinct, starts = np.frombuffer(b"".join(parts), "<u4"), np.cumsum(sizes, dtype=np.int32) - sizes
+        chunk = coded.indices.to_numpy()
+        own = sizes[chunk]
+        ends = np.cumsum(own, dtype=np.int32)
+        places = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)
+        places += np.repeat(starts[chunk] - ends + own, own)
+        ids = distinct[places]
+        offsets = lists.offsets.to_numpy()
+        upto = np.concatenate(([0], ends))[offsets - offsets[0]]
+        return np.split(np.insert(ids, upto[1:], end_id), upto[1:-1] + np.arange(1, len(texts)))
+
+    def _ids(self, chunks: list[str]) -> list[bytes]:
         if len(self._known) > REMEMBERED:
             self._known.clear()
         known = self._known
-        new = list({chunk for found in chunks for chunk in found if chunk not in known})
-        for chunk, coded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[chunk] = np.array(coded.ids, "<u4").tobytes()
-        end = np.array([end_id], "<u4").tobytes()
-        return [np.frombuffer(b"".join([*map(known.__getitem__, found), end]), "<u4") for found in chunks]
+        found = list(map(known.get, chunks))
+        new = [i for i, ids in enumerate(found) if ids is None]
+        for i, coded in zip(new, self._tokenizer.encode_batch_fast([chunks[i] for i in new], add_special_tokens=False)):
+            found[i] = known[chunks[i]] = np.array(coded.ids, "<u4").tobytes()
+        return found
 
 
 @lru_cache(maxsize=2)
