@@ -61,7 +61,7 @@ def draw_counts(slots: list[int], shard_slots: int, seed: int) -> np.ndarray:
             open_slots = min(shard_slots, total) - int(counts.sum())
         shards.append(counts)
         left = left - counts
-    return np.array(shards, np.int64).reshape(-1, len(slots))
+    return np.array(shards, np.int64).reshape(len(shards), len(slots))
 
 
 def permute(index: np.ndarray, n: np.ndarray, seed: np.ndarray) -> np.ndarray:

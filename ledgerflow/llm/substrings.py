@@ -77,7 +77,7 @@ def covered_spans(bucket: pa.RecordBatch, window: int) -> pa.RecordBatch:
     )
 
 
-def remove_repeated(documents: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
+def remove_repeated(documents: DataFrame, window: int = WINDOW, gram: int = GRAM, bucket_limit: int = BUCKET_LIMIT) -> DataFrame:
     """Every text without the words covered by a window that also starts anywhere else.
 
     Takes ``doc_id`` and ``text``. Returns a row per input row: ``doc_id``,
@@ -89,7 +89,8 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW, gram: int = GRAM
 
     Texts are read once for minimisers alone. Only runs whose minimiser occurs
     elsewhere travel as text, since no other window can occur twice. A bucket with
-    very many runs is not gathered: its windows are counted by a 128-bit hash.
+    over ``bucket_limit`` runs is not gathered: equal runs are counted there first, and
+    then the windows of different ones, by a 128-bit hash.
     """
     rows = identified(documents)
     kind = rows.schema["doc_id"].dataType.simpleString()
@@ -143,8 +144,8 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW, gram: int = GRAM
             row = np.repeat(np.arange(len(texts)), sizes)
             place = np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
             first = (batch.column("first").to_numpy()[row] + place).astype(np.int32)
-            columns = [batch.column(c).take(pa.array(row)) for c in ("doc_id", "row_key")]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(first), pa.array(hashes, pa.binary())], ["doc_id", "row_key", "first", "window"])
+            doc_id, key, copies = (batch.column(c).take(pa.array(row)) for c in ("doc_id", "row_key", "copies"))
+            yield pa.RecordBatch.from_arrays([doc_id, key, pa.array(first), copies, pa.array(hashes, pa.binary())], ["doc_id", "row_key", "first", "copies", "window"])
 
     def cleaned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
@@ -164,7 +165,7 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW, gram: int = GRAM
             )
 
     runs = rows.mapInArrow(places, f"{keys}, minimiser long, first int, n int")
-    shared = runs.groupBy("minimiser").count().where("count > 1").select(F.col("minimiser").alias("shared"), (F.col("count") > BUCKET_LIMIT).alias("large"))
+    shared = runs.groupBy("minimiser").count().where("count > 1").select(F.col("minimiser").alias("shared"), (F.col("count") > bucket_limit).alias("large"))
     listed = (
         runs.join(shared, F.col("minimiser") == F.col("shared"))
         .groupBy("doc_id", "row_key")
@@ -177,8 +178,17 @@ def remove_repeated(documents: DataFrame, window: int = WINDOW, gram: int = GRAM
         return join_results(texts, chosen).mapInArrow(packed, f"{keys}, minimiser long, first int, words binary")
 
     small = travelling(False).repartition("minimiser").sortWithinPartitions("minimiser").mapInArrow(buckets, spans)
-    single = travelling(True).mapInArrow(windows, f"{keys}, first int, window binary")
+
+    # Of a large bucket, equal strings are counted first: all their windows occur again. Only the others need their windows looked up.
+    many = travelling(True).select("doc_id", "row_key", "first", "words")
+    strings = many.groupBy("words").agg(F.count("*").alias("copies"), F.min(F.struct("doc_id", "row_key", "first")).alias("place"))
+    copied = many.join(strings.where("copies > 1").select(F.col("words").alias("copied")), F.col("words") == F.col("copied"))
+    n_words = F.size(F.split(F.col("words").cast("string"), " "))
+    single = strings.select("place.*", "copies", "words").mapInArrow(windows, f"{keys}, first int, copies long, window binary")
     again = single.groupBy("window").count().where("count > 1").select(F.col("window").alias("repeated"))
-    large = single.join(again, F.col("window") == F.col("repeated")).select("doc_id", "row_key", "first", (F.col("first") + window).alias("last"))
+    found = single.where("copies = 1").join(again, F.col("window") == F.col("repeated"))
+    large = copied.select("doc_id", "row_key", "first", (F.col("first") + n_words).alias("last")).union(
+        found.select("doc_id", "row_key", "first", (F.col("first") + window).alias("last"))
+    )
     covered = small.union(large).groupBy("doc_id", "row_key").agg(F.collect_set(F.struct("first", "last")).alias("spans"))
     return join_results(texts, covered, "left").mapInArrow(cleaned, f"{keys}, n_words long, n_removed long, text string")
