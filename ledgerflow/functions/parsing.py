@@ -20,7 +20,7 @@ RATE = T.DecimalType(9, 6)
 PLAIN_DECIMAL_PATTERN = r"^\s*[+-]?[0-9]+(\.[0-9]+)?\s*$"
 
 # year-month-day hour:minute:second, one space, with or without leading zeros.
-DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})$"
+DATETIME_PATTERN = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2}) ([0-9]{1,2}):([0-9]{1,2}):([0-9]{1,2})\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -1,16 +1,18 @@
 """CSV records of statement files, rebuilt from physical lines in Spark.
 
-A record ends at a line end outside double quotes, so a quoted field may span
-lines. Whether a line starts a record depends on the parity of all quote
-characters before it in its file, and the record number counts the starts so
-far: two running sums over the file.
+A record ends at a line end outside a quoted field, so a quoted field may span
+lines. Only a quote at the start of a field opens it; a stray quote inside a plain
+field is text. Whether a line starts inside a quoted field depends on all lines
+before it, so for each line both cases are worked out: where it ends if it starts
+outside, and where if inside. Most lines leave the case as it is, some settle it
+whatever it was, and some swap it, and such steps combine in any grouping.
 
 A file may be very long, so lines are cut into blocks of ``block_size``
 consecutive lines and shuffled once, by (file, block). Inside a block a window
-computes the running quote count and, for both possible parities of the
-quotes before the block, the running number of record starts. A per-block
+computes, for both possible cases before the block, each line's own case and the
+running number of record starts. A per-block
 summary (one row per block, computed from the same shuffled data) gives each
-block its true parity and record offset, and a join back picks the right
+block its true case and record offset, and a join back picks the right
 case for every line. Lines that open and close their own record (nearly all)
 are records as they are; only lines of multi-line records are grouped. The
 windowed lines feed both the summary and the join back, so they are
@@ -19,7 +21,7 @@ materialised once (``ledgerflow.materialize.reuse``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.materialize import reuse
@@ -36,6 +38,41 @@ def _clean_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(~F.col("trailing")).select(*FILE_KEY, "received_at", "line_no", text.alias("text"))
 
 
+# A quoted field from the start of a field to its closing quote, and the rest of one begun on an earlier line.
+_CONTENT = r'[^"]*+(?:""[^"]*+)*+"'
+_QUOTED = r'(^|[,;])"' + _CONTENT
+_REST = "^" + _CONTENT
+
+
+def _ends_inside(text: Column) -> Column:
+    """1 if a line that starts outside a quoted field ends inside one, else 0."""
+    return F.regexp_replace(text, _QUOTED, "$1").rlike(r'(^|[,;])"').cast("int")
+
+
+def _with_case(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
+    """Adds ``__case0`` and ``__case1``: whether each row starts inside a quoted field (1) if the first one starts outside, and if inside.
+
+    ``__from0`` and ``__from1`` are the case after a row for either case before it. The
+    last row that settles the case counts, and every swap since.
+    """
+    w = Window.partitionBy(*keys).orderBy(order)
+    swap = ((F.col("__from0") == 1) & (F.col("__from1") == 0)).cast("int")
+    settles = F.when(F.col("__from0") == F.col("__from1"), F.struct("__from0", "__swaps"))
+    rows = rows.withColumn("__swaps", F.sum(swap).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    rows = rows.withColumn("__last", F.last(settles, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+    swaps = F.col("__swaps") - swap
+    settled = (F.col("__last.__from0") + swaps - F.col("__last.__swaps")) % 2
+    return (
+        rows.withColumn("__case0", F.coalesce(settled, swaps % 2))
+        .withColumn("__case1", F.coalesce(settled, (swaps + 1) % 2))
+        .drop("__swaps", "__last")
+    )
+
+
+def _after(case: str) -> Column:
+    return F.when(F.col(case) == 0, F.col("__from0")).otherwise(F.col("__from1"))
+
+
 def file_records(lines: DataFrame, block_size: int = 4096) -> DataFrame:
     """One row per CSV record of every file in ``lines`` (the common line shape).
 
@@ -46,35 +83,36 @@ def file_records(lines: DataFrame, block_size: int = 4096) -> DataFrame:
     """
     block = ["__block"]
     body = _clean_lines(lines)
-    body = body.withColumn("__q", F.length("text") - F.length(F.replace("text", F.lit('"'), F.lit(""))))
+    quoted = F.contains("text", F.lit('"'))
+    rest = F.regexp_replace("text", _REST, "x")
+    body = body.withColumn("__from0", F.when(quoted, _ends_inside(F.col("text"))).otherwise(0))
+    body = body.withColumn("__from1", F.when(quoted & F.col("text").rlike(_REST), _ends_inside(rest)).otherwise(1))
     body = body.withColumn("__block", F.floor(F.col("line_no") / F.lit(block_size)))
     body = body.repartition(*FILE_KEY, *block)
 
-    w = Window.partitionBy(*FILE_KEY, *block).orderBy("line_no")
-    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = body.withColumn(
-        "__qx", F.coalesce(F.sum("__q").over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    )
-    even = (F.col("__qx") % 2 == 0).cast("int")
-    local = local.withColumn("__r0", F.sum(even).over(upto)).withColumn("__r1", F.sum(1 - even).over(upto))
+    upto = Window.partitionBy(*FILE_KEY, *block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = _with_case(body, [*FILE_KEY, *block], "line_no")
+    local = local.withColumn("__r0", F.sum(1 - F.col("__case0")).over(upto)).withColumn("__r1", F.sum(1 - F.col("__case1")).over(upto))
     local = reuse(local)
 
     blocks = local.groupBy(*FILE_KEY, *block).agg(
-        F.sum("__q").alias("__bq"), F.max("__r0").alias("__s0"), F.max("__r1").alias("__s1")
+        F.max_by(_after("__case0"), "line_no").alias("__from0"),
+        F.max_by(_after("__case1"), "line_no").alias("__from1"),
+        F.max("__r0").alias("__s0"),
+        F.max("__r1").alias("__s1"),
     )
-    across = Window.partitionBy(*FILE_KEY).orderBy(*block)
-    before = across.rowsBetween(Window.unboundedPreceding, -1)
-    blocks = blocks.withColumn("__p", F.coalesce(F.sum("__bq").over(before), F.lit(0)) % 2)
-    blocks = blocks.withColumn("__sc", F.when(F.col("__p") == 0, F.col("__s0")).otherwise(F.col("__s1")))
+    before = Window.partitionBy(*FILE_KEY).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = _with_case(blocks, list(FILE_KEY), "__block").withColumnRenamed("__case0", "__start")
+    blocks = blocks.withColumn("__sc", F.when(F.col("__start") == 0, F.col("__s0")).otherwise(F.col("__s1")))
     blocks = blocks.select(
-        *FILE_KEY, *block, "__p", F.coalesce(F.sum("__sc").over(before), F.lit(0)).alias("__roff")
+        *FILE_KEY, *block, "__start", F.coalesce(F.sum("__sc").over(before), F.lit(0)).alias("__roff")
     )
 
     j = local.join(blocks, [*FILE_KEY, *block], "inner")
-    parity = (F.col("__p") + F.col("__qx")) % 2
-    starts = parity == 0
-    closes = (F.col("__p") + F.col("__qx") + F.col("__q")) % 2 == 0
-    record_no = F.col("__roff") + F.when(F.col("__p") == 0, F.col("__r0")).otherwise(F.col("__r1"))
+    outside = F.col("__start") == 0
+    starts = F.when(outside, F.col("__case0")).otherwise(F.col("__case1")) == 0
+    closes = F.when(outside, _after("__case0")).otherwise(_after("__case1")) == 0
+    record_no = F.col("__roff") + F.when(outside, F.col("__r0")).otherwise(F.col("__r1"))
     j = j.select(
         *FILE_KEY,
         "received_at",
