@@ -166,8 +166,9 @@ class Mix:
         parts = self.documents.where("size > 0").select("doc_id", "row_key", "number", "place", "size", F.explode(blocks).alias("block"))
         first = F.greatest(F.lit(0), F.col("block") * width - F.col("place"))
         last = F.least("size", F.col("block") * width + F.col("words") - F.col("place"))
+        # Slots grow with the corpus, which the planner can't see from the few draws: never broadcast them.
         self.pieces = (
-            slots_table.join(parts, ["number", "block"])
+            slots_table.hint("merge").join(parts, ["number", "block"])
             .select("shard", "number", "turn", "doc_id", "row_key", "place", first.alias("first"), last.alias("last"))
             .where("last > first")
         )
