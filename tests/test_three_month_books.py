@@ -1,6 +1,6 @@
 """Three months of books rebuilt from known volumes, through loose statement files.
 
-All names and amounts are made up for the test. For each bank inflow there is
+Monthly volumes and rates follow a published example; the rest is made up. For each bank inflow there is
 a credit, a debit one second later carrying the tariff fee, and the matching
 register income; each payout total is a register outcome without provider
 charged at the company's rate; January has three customer fee rows per

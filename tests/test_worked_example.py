@@ -1,6 +1,6 @@
 """A hand-worked month through a real ZIP: both dialects, both layouts, both reports.
 
-All names, ids and amounts are made up for the test. The archive holds a
+Bank names and tariffs follow a published example; the rest is made up. The archive holds a
 semicolon file with the flag layout and decimal-comma fees and a comma file
 with debit/credit columns and a quoted description containing the delimiter.
 """
