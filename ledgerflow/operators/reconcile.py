@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import strip_account_suffix
-from ledgerflow.operators.windows import neighbour_values, ordered_positions
+from ledgerflow.operators.windows import neighbour_values, numbered_rows
 
 GROUP_KEYS = ("client_name", "provider_name", "currency")
 ORDER_NAMES = ("datetime", "member", "record_no")
@@ -44,7 +44,7 @@ def _movement_order() -> list[Column]:
     return [F.col("datetime").asc_nulls_last(), F.col("member").asc(), F.col("record_no").asc()]
 
 
-def _movement_buckets(bucket: str) -> list[Column]:
+def movement_buckets(bucket: str) -> list[Column]:
     # Rows of one group are cut into time slices (and, for rows without a
     # time, into files); the slices follow the row order exactly.
     return [
@@ -54,23 +54,6 @@ def _movement_buckets(bucket: str) -> list[Column]:
     ]
 
 
-def with_neighbours(statements: DataFrame, bucket: str = "hour") -> DataFrame:
-    """Statements with the next row's debit and commission and the previous row's credit.
-
-    Groups are (client, bank, currency) with NULLs equal; the order is time
-    ascending with NULLs last, then member, then record number.
-    """
-    return neighbour_values(
-        statements,
-        GROUP_KEYS,
-        _movement_order(),
-        ORDER_NAMES,
-        _movement_buckets(bucket),
-        following={"next_debit": "debit", "next_commission": "commission"},
-        preceding={"previous_credit": "credit"},
-    )
-
-
 def next_movement(statements: DataFrame, bucket: str = "hour") -> DataFrame:
     """For each movement, the debit and commission of the next one in its group."""
     n = neighbour_values(
@@ -78,7 +61,7 @@ def next_movement(statements: DataFrame, bucket: str = "hour") -> DataFrame:
         GROUP_KEYS,
         _movement_order(),
         ORDER_NAMES,
-        _movement_buckets(bucket),
+        movement_buckets(bucket),
         following={"next_debit": "debit", "next_commission": "commission"},
     )
     return n.select("member", "record_no", "next_debit", "next_commission")
@@ -99,7 +82,7 @@ def carried_commissions(statements: DataFrame, bucket: str = "hour") -> DataFram
         GROUP_KEYS,
         _movement_order(),
         ORDER_NAMES,
-        _movement_buckets(bucket),
+        movement_buckets(bucket),
         following={"next_debit": "debit", "next_commission": "commission"},
     )
     return carry_commission(n).select("member", "record_no", "credit", "debit", "commission", "carried")
@@ -117,7 +100,7 @@ def bank_credits(statements: DataFrame, bucket: str = "hour") -> DataFrame:
         GROUP_KEYS,
         _movement_order(),
         ORDER_NAMES,
-        _movement_buckets(bucket),
+        movement_buckets(bucket),
         following={"next_debit": "debit", "next_commission": "commission"},
     )
     return credits_only(carry_commission(n)).select(*statements.columns)
@@ -130,7 +113,7 @@ def uncarried_debit_fees(statements: DataFrame, bucket: str = "hour") -> DataFra
         GROUP_KEYS,
         _movement_order(),
         ORDER_NAMES,
-        _movement_buckets(bucket),
+        movement_buckets(bucket),
         preceding={"previous_credit": "credit"},
     )
     taken = F.coalesce(F.col("previous_credit") == F.col("debit"), F.lit(False))
@@ -221,6 +204,12 @@ def register_fullness(credits: DataFrame, typed: DataFrame, keep_credit: bool =
     )
 
 
+def unbooked_credits(credits: DataFrame, typed: DataFrame) -> DataFrame:
+    """Credits that match no register entry."""
+    c, r = _with_credit_salt(credits), register_match_keys(typed)
+    return c.join(r, _match_condition(c, r), "left_anti").drop("__salt")
+
+
 def credit_match_counts(credits: DataFrame, typed: DataFrame) -> DataFrame:
     """How many register entries match each credit (0 when none)."""
     c = _with_credit_salt(credits)
@@ -267,33 +256,27 @@ def register_income_without_credit(credits: DataFrame, typed: DataFrame) -> Data
     )
 
 
-def fullness_verdict(credits: DataFrame, fullness: DataFrame) -> DataFrame:
-    """One row: credits, credits not present in the register, and whether all are present."""
-    present = fullness.groupBy("member", "record_no").agg(
+def _per_credit(fullness: DataFrame) -> DataFrame:
+    """One row per credit: its time, bank and currency, and whether the register has it."""
+    return fullness.groupBy("member", "record_no", "datetime", "provider_name", "currency").agg(
         F.bool_or("is_present_in_register").alias("__present")
     )
-    per_credit = credits.select("member", "record_no").join(present, ["member", "record_no"], "left")
-    return per_credit.agg(
+
+
+def fullness_verdict(fullness: DataFrame) -> DataFrame:
+    """One row: credits, credits not present in the register, and whether all are present."""
+    return _per_credit(fullness).agg(
         F.count(F.lit(1)).alias("credits"),
-        F.count_if(~F.coalesce(F.col("__present"), F.lit(False))).alias("missing"),
+        F.count_if(~F.col("__present")).alias("missing"),
     ).select("credits", "missing", (F.col("missing") == 0).alias("all_present"))
 
 
-def monthly_match_rates(credits: DataFrame, fullness: DataFrame) -> DataFrame:
+def monthly_match_rates(fullness: DataFrame) -> DataFrame:
     """Share of bank credits booked in the register per month, bank and currency."""
-    present = fullness.groupBy("member", "record_no").agg(
-        F.bool_or("is_present_in_register").alias("__present")
-    )
-    dated = credits.filter(F.col("datetime").isNotNull()).select(
-        "member", "record_no", F.date_format("datetime", "yyyy-MM").alias("year_month"), "provider_name", "currency"
-    )
-    joined = dated.join(present, ["member", "record_no"], "left")
+    dated = _per_credit(fullness.filter(F.col("datetime").isNotNull()))
     return (
-        joined.groupBy("year_month", "provider_name", "currency")
-        .agg(
-            F.count(F.lit(1)).alias("credits"),
-            F.count_if(F.coalesce(F.col("__present"), F.lit(False))).alias("matched"),
-        )
+        dated.groupBy(F.date_format("datetime", "yyyy-MM").alias("year_month"), "provider_name", "currency")
+        .agg(F.count(F.lit(1)).alias("credits"), F.count_if("__present").alias("matched"))
         .withColumn("match_rate", F.col("matched").cast("double") / F.col("credits").cast("double"))
     )
 
@@ -368,12 +351,13 @@ def near_miss_credits(
     )
 
 
-def ordered_statement_export(fullness: DataFrame, bucket: str = "hour") -> DataFrame:
-    """Fullness rows numbered in their published order (client, bank, currency, time, member, record)."""
-    order = [
-        F.col(c).asc_nulls_last()
-        for c in ("client_name", "provider_name", "currency", "datetime", "member", "record_no", "register_row_no")
-    ]
-    buckets = [F.col("client_name"), F.col("provider_name"), F.col("currency"), F.date_trunc(bucket, "datetime")]
-    numbered = ordered_positions(fullness, order, buckets, "position")
-    return numbered.select(F.col("position").cast("bigint"), "member", "record_no", "register_row_no")
+PUBLISHED_ORDER = ("client_name", "provider_name", "currency", "datetime", "member", "record_no", "register_row_no")
+
+
+def ordered_statement_export(fullness: DataFrame, folder: str) -> DataFrame:
+    """Fullness rows numbered in their published order (client, bank, currency, time, member, record).
+
+    The ordered rows are stored below ``folder``.
+    """
+    numbered = numbered_rows(fullness.select(*PUBLISHED_ORDER), PUBLISHED_ORDER, folder, "position")
+    return numbered.select("position", "member", "record_no", "register_row_no")

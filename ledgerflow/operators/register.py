@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.parsing import parse_datetime, parse_money
@@ -29,9 +31,10 @@ def label_missing_provider(register: DataFrame, label: str = MISSING_PROVIDER) -
     return register.withColumn("provider_name", F.coalesce(F.col("provider_name"), F.lit(label)))
 
 
-def cast_register(register: DataFrame) -> DataFrame:
-    """Type the raw all-text register into its declared schema. No row is dropped."""
+def cast_register(register: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Type the raw all-text register into its declared schema, after the ``extra`` columns. No row is dropped."""
     return register.select(
+        *extra,
         F.col("row_no").cast("bigint").alias("row_no"),
         "account_name",
         parse_datetime("datetime").alias("datetime"),
@@ -46,9 +49,9 @@ def cast_register(register: DataFrame) -> DataFrame:
     )
 
 
-def typed_register(register_entries: DataFrame) -> DataFrame:
+def typed_register(register_entries: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """The typed register: missing providers labelled, datetimes and money parsed."""
-    return cast_register(label_missing_provider(register_entries))
+    return cast_register(label_missing_provider(register_entries), extra)
 
 
 def account_suffix_mismatch(typed: DataFrame) -> DataFrame:
@@ -104,3 +107,37 @@ def client_commission_audit(
             "is_within_tolerance"
         ),
     )
+
+
+def client_balances(typed: DataFrame) -> DataFrame:
+    """Money owed to each client account at the end of every month in which it moved.
+
+    Income pays in; outcome and its commission pay out. Entries exported twice count once,
+    and a NULL amount or commission counts as 0.
+    """
+    moved = typed.filter(F.col("operation_type").isin("income", "outcome")).dropna(subset=["account_name", "currency", "datetime"])
+    once = moved.select(*[c for c in TYPED_REGISTER_COLUMNS if c != "row_no"]).distinct()
+    amount, commission = (F.coalesce(c, F.lit(0)) for c in ("amount", "commission"))
+    is_income = F.col("operation_type") == "income"
+    months = once.groupBy("account_name", "currency", F.date_format("datetime", "yyyy-MM").alias("year_month")).agg(
+        F.sum(F.when(is_income, amount).otherwise(0)).cast("decimal(38,4)").alias("paid_in"),
+        F.sum(F.when(is_income, 0).otherwise(amount + commission)).cast("decimal(38,4)").alias("paid_out"),
+    )
+    upto = Window.partitionBy("account_name", "currency").orderBy("year_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    balance = F.sum(F.col("paid_in") - F.col("paid_out")).over(upto).cast("decimal(38,4)")
+    return months.withColumn("balance", balance).withColumn("is_overdrawn", F.col("balance") < 0)
+
+
+def income_without_statements(income: DataFrame, statements: DataFrame, providers: DataFrame) -> DataFrame:
+    """Banks and months with register income for which no statement movement was delivered.
+
+    ``income`` needs ``provider_name``, ``datetime`` and ``operation_type``. Bank names are
+    compared without case and outer spaces.
+    """
+    bank = F.lower(F.trim("provider_name")).alias("__bank")
+    month = F.date_format("datetime", "yyyy-MM").alias("year_month")
+    earned = income.filter((F.col("operation_type") == "income") & F.col("datetime").isNotNull())
+    earned = earned.groupBy(bank, month).agg(F.count(F.lit(1)).alias("entries"))
+    banks = providers.filter(F.col("kind") == "bank").select(bank, "provider_name")
+    covered = statements.filter(F.col("datetime").isNotNull()).select(bank, month).distinct()
+    return earned.join(banks, "__bank").join(covered, ["__bank", "year_month"], "left_anti").select("provider_name", "year_month", "entries")

@@ -39,8 +39,8 @@ REPORT2_TYPES = (
 
 ALL_TYPES = REPORT2_TYPES + ("income_service_customers",)
 
-REPORT1_TITLE = "Company Monthly Income and Outcome Breakdown by Currency"
-REPORT2_TITLE = "Company Monthly Income and Expense Breakdown by Currency and Type"
+REPORT1_TITLE = "Monthly turnover: income, outcome and balance per currency"
+REPORT2_TITLE = "Monthly turnover by component and currency"
 
 BASE_COLUMNS = (
     "year_month",
@@ -80,10 +80,6 @@ def attach_bank_commission(typed: DataFrame, audit: DataFrame) -> DataFrame:
     return r.join(a, cond, "left").drop("__tx", "__salt_a", "__salt_r")
 
 
-def row_income(df: DataFrame) -> Column:
-    return F.col("income_operations") + F.col("income_commissions")
-
-
 def ledger_measures(typed: DataFrame, audit: DataFrame, tariffs: DataFrame, providers: DataFrame) -> DataFrame:
     """The enriched ledger: one row per register entry and booked credit, with its measures.
 
@@ -227,12 +223,11 @@ def number_report_rows(report: DataFrame, keys: Sequence[str] = ("year_month", "
 
 def missing_service_fees(base: DataFrame, providers: DataFrame) -> DataFrame:
     """Active (month, currency) pairs with no row of the company's own provider."""
-    company = providers.filter(F.col("kind") == "company").select(F.col("provider_name").alias("__company"))
-    pairs = base.select("year_month", "currency").distinct()
-    charged = base.join(company, base["provider_name"] == company["__company"], "left_semi").select(
-        "year_month", "currency"
+    company = providers.filter(F.col("kind") == "company").select("provider_name", F.lit(True).alias("__company"))
+    charged = base.join(company, "provider_name", "left").groupBy("year_month", "currency").agg(
+        F.max("__company").alias("__charged")
     )
-    return pairs.join(charged, ["year_month", "currency"], "left_anti")
+    return charged.filter(F.col("__charged").isNull()).select("year_month", "currency")
 
 
 def client_turnover(ledger: DataFrame) -> DataFrame:
@@ -241,7 +236,3 @@ def client_turnover(ledger: DataFrame) -> DataFrame:
     return s.groupBy("client", "year_month", "currency").agg(
         _sum0("income").alias("income"), _sum0("outcome").alias("outcome")
     )
-
-
-def with_title(report: DataFrame, title: str) -> DataFrame:
-    return report.withColumn("title", F.lit(title))

@@ -11,58 +11,14 @@ edges, so the big side is shuffled exactly once, like a plain window.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _ROLE = "__role"
-_BLOCK = "__block"
-
-
-def blocked_running_sum(
-    df: DataFrame,
-    partition_cols: Sequence[str],
-    position_col: str,
-    value_col: str,
-    out_col: str,
-    block_size: int = 4096,
-    inclusive: bool = True,
-) -> DataFrame:
-    """Running sum of ``value_col`` in ``position_col`` order within each partition.
-
-    Positions are integers. Rows are bucketed by ``position // block_size``; the
-    total of every earlier bucket arrives as a sentinel row in front of the
-    bucket, so the per-bucket window sees the whole prefix. Exact for any group
-    size; the largest window partition holds ``block_size`` rows.
-    """
-    part = list(partition_cols)
-    value = F.col(value_col).cast("bigint")
-    rows = df.withColumn(value_col, value).withColumn(
-        _BLOCK, F.floor(F.col(position_col) / F.lit(block_size))
-    )
-    totals = rows.groupBy(*part, _BLOCK).agg(F.sum(value_col).alias("__total"))
-    before = Window.partitionBy(*part).orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
-    heads = totals.select(
-        *part,
-        _BLOCK,
-        F.coalesce(F.sum("__total").over(before), F.lit(0)).cast("bigint").alias(value_col),
-        F.lit(0).alias(_ROLE),
-    )
-    both = rows.withColumn(_ROLE, F.lit(1)).unionByName(heads, allowMissingColumns=True)
-    upto = (
-        Window.partitionBy(*part, _BLOCK)
-        .orderBy(_ROLE, position_col)
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    running = F.sum(value_col).over(upto)
-    if not inclusive:
-        running = running - F.col(value_col)
-    return (
-        both.withColumn(out_col, running)
-        .filter(F.col(_ROLE) == 1)
-        .drop(_ROLE, _BLOCK)
-    )
 
 
 def neighbour_values(
@@ -127,42 +83,56 @@ def neighbour_values(
     return out.filter(F.col(_ROLE) == 1).drop(_ROLE, *bcols)
 
 
-def ordered_positions(
-    df: DataFrame,
-    order: Sequence[Column],
-    bucket: Sequence[Column],
-    out_col: str = "position",
-    group_levels: int | None = None,
+def next_marked(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Sequence[Column], mark: Column
 ) -> DataFrame:
-    """Number rows 1..n in a total ``order`` without moving all rows to one task.
-
-    ``bucket`` is an order-preserving coarsening of ``order`` (same rules as in
-    ``neighbour_values``); its first ``group_levels`` columns (default: all but
-    the last) form a coarser group. Bucket sizes are counted; groups get
-    running offsets over the group table, one row per group, in one ordered
-    partition; buckets get running offsets inside their group, one partition
-    per group; and each bucket numbers its own rows.
+    """The next marked row after each row of a group, however far away.
+
+    ``mark`` is what to tell of a marked row, and NULL for the others. Adds ``marked``,
+    the mark of the first marked row after this one, and ``is_next``, whether that row
+    follows directly. ``order`` is ascending with NULLs last; ``keys`` and ``bucket``
+    are as in ``neighbour_values``.
     """
-    bcols = [f"__p{i}" for i in range(len(bucket))]
-    levels = len(bcols) - 1 if group_levels is None else group_levels
-    gcols, inner = bcols[:levels], bcols[levels:]
-    rows = df.select("*", *[b.alias(n) for b, n in zip(bucket, bcols)])
-    sizes = rows.groupBy(*bcols).agg(F.count(F.lit(1)).alias("__n"))
-    groups = sizes.groupBy(*gcols).agg(F.sum("__n").alias("__gn"))
-    g_before = Window.orderBy(*[F.col(c).asc_nulls_last() for c in gcols]).rowsBetween(
-        Window.unboundedPreceding, -1
+    keys, bcols = list(keys), [f"__b{i}" for i in range(len(bucket))]
+    rows = df.select("*", *[b.alias(n) for b, n in zip(bucket, bcols)], mark.alias("__mark"))
+    rows = rows.withColumn("__marks", F.col("__mark").isNotNull())
+    place = F.struct(*order)
+    summary = rows.groupBy(*keys, *bcols).agg(
+        F.min_by("__mark", F.when(F.col("__marks"), place)).alias("__first_mark"),
+        F.min_by("__marks", place).alias("__first_marks"),
     )
-    groups = groups.select(*gcols, F.coalesce(F.sum("__gn").over(g_before), F.lit(0)).alias("__goff"))
-    b_before = (
-        Window.partitionBy(*gcols)
-        .orderBy(*[F.col(c).asc_nulls_last() for c in inner])
-        .rowsBetween(Window.unboundedPreceding, -1)
+    # Later rows come first in these windows, so each frame only grows.
+    later = Window.partitionBy(*keys).orderBy(*[F.col(b).desc_nulls_first() for b in bcols])
+    nearest = F.last("__first_mark", ignorenulls=True).over(later.rowsBetween(Window.unboundedPreceding, -1))
+    edges = summary.select(
+        *keys, *bcols, nearest.alias("__mark"), F.lag("__first_marks").over(later).alias("__marks"), F.lit(0).alias(_ROLE)
     )
-    sizes = sizes.select(*bcols, F.coalesce(F.sum("__n").over(b_before), F.lit(0)).alias("__boff"))
-    offsets = sizes.join(groups, [sizes[c].eqNullSafe(groups[c]) for c in gcols], "inner").select(
-        *[sizes[c] for c in bcols], (F.col("__goff") + F.col("__boff")).alias("__off")
+    both = rows.withColumn(_ROLE, F.lit(1)).unionByName(edges, allowMissingColumns=True)
+    within = Window.partitionBy(*keys, *bcols).orderBy(_ROLE, *[F.col(c).desc_nulls_first() for c in order])
+    found = both.select(
+        "*",
+        F.last("__mark", ignorenulls=True).over(within.rowsBetween(Window.unboundedPreceding, -1)).alias("marked"),
+        F.coalesce(F.lag("__marks").over(within), F.lit(False)).alias("is_next"),
     )
-    cond = [rows[b].eqNullSafe(offsets[b]) for b in bcols]
-    joined = rows.join(offsets, cond, "inner").select(rows["*"], offsets["__off"])
-    within = Window.partitionBy(*[joined[b] for b in bcols]).orderBy(*order)
-    return joined.withColumn(out_col, F.col("__off") + F.row_number().over(within)).drop("__off", *bcols)
+    return found.filter(F.col(_ROLE) == 1).drop(_ROLE, "__mark", "__marks", *bcols)
+
+
+def numbered_rows(df: DataFrame, order: Sequence[str], folder: str, out_col: str) -> DataFrame:
+    """Number rows 1..n in a total ``order`` (ascending, NULLs last) without moving them to one task.
+
+    The rows are stored below ``folder`` and then stored again in ranges of the order, so
+    that counting and numbering see the same ranges even if a task runs twice. Only one
+    count per range comes to the driver.
+    """
+    spark, target = df.sparkSession, f"{folder.rstrip('/')}/{uuid.uuid4().hex}"
+    df.write.parquet(f"{target}/rows")
+    by = [F.col(c).asc_nulls_last() for c in order]
+    ranges = spark.read.parquet(f"{target}/rows").repartitionByRange(*by).sortWithinPartitions(*by)
+    # An id holds its task's number above 33 bits for the row's place in that task.
+    ranges.withColumn("__place", F.monotonically_increasing_id()).write.parquet(f"{target}/ordered")
+    placed = spark.read.parquet(f"{target}/ordered").withColumn("__range", F.shiftright("__place", 33))
+    counts = sorted(placed.groupBy("__range").count().collect())
+    before = accumulate((n for _, n in counts), initial=0)
+    offsets = spark.createDataFrame([(r, b) for (r, _), b in zip(counts, before)], "__range bigint, __before bigint")
+    place = F.col("__place") - F.shiftleft("__range", 33) + F.col("__before") + 1
+    return placed.join(offsets, "__range").withColumn(out_col, place).drop("__range", "__place", "__before")

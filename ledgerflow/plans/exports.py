@@ -26,5 +26,5 @@ STATEMENT_CSV_SCHEMA = T.StructType(
 
 def export_statements_csv(spark: SparkSession, statements: DataFrame, path: str) -> DataFrame:
     """Write the ten business columns as CSV with a header and read them back typed."""
-    write_table(statements.select(*BUSINESS_COLUMNS), path, format="csv")
-    return read_csv_table(spark, path, STATEMENT_CSV_SCHEMA)
+    version = write_table(statements.select(*BUSINESS_COLUMNS), path, format="csv")
+    return read_csv_table(spark, version, STATEMENT_CSV_SCHEMA)

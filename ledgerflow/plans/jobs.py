@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import audit as audit_ops
-from ledgerflow.operators import estimates, reconcile, reports, validation
+from ledgerflow.operators import estimates, fees, matching, reconcile, reports, validation
 from ledgerflow.operators import register as register_ops
 from ledgerflow.operators import statements as st
+from ledgerflow.operators.windows import numbered_rows
 from ledgerflow.plans.pipeline import MonthEnd
-from ledgerflow.sources.sinks import write_table
+from ledgerflow.sources.branches import branch_entries
+from ledgerflow.sources.sinks import make_current, new_version, replace_table, write_table
+from ledgerflow.sources.tables import read_table
 
 # Files and records ---------------------------------------------------------
 
@@ -74,8 +77,7 @@ def redelivered_files(spark: SparkSession, folder: str) -> DataFrame:
 def _write_statements(m: MonthEnd) -> DataFrame:
     errors = validation.statement_validation_errors(m.raw_statements, m.inputs.currency_codes)
     write_table(errors, m.path("statement_validation_errors"))
-    write_table(m.statements, m.path("statements"))
-    return m.spark.read.parquet(m.path("statements"))
+    return replace_table(m.statements, m.path("statements"))
 
 
 def consolidate_statements(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,8 +120,7 @@ def statement_csv_export(spark: SparkSession, folder: str) -> DataFrame:
 def _write_register(m: MonthEnd) -> DataFrame:
     errors = validation.register_validation_errors(m.inputs.register, m.inputs.currency_codes)
     write_table(errors, m.path("register_validation_errors"))
-    write_table(m.typed_register, m.path("register"))
-    return m.spark.read.parquet(m.path("register"))
+    return replace_table(m.typed_register, m.path("register"))
 
 
 def typed_register(spark: SparkSession, folder: str) -> DataFrame:
@@ -149,6 +150,30 @@ def client_commission_audit(spark: SparkSession, folder: str) -> DataFrame:
     return register_ops.client_commission_audit(m.typed_register, m.inputs.tariffs, m.inputs.providers)
 
 
+def client_balances(spark: SparkSession, folder: str) -> DataFrame:
+    """Money owed to each client account at the end of every active month."""
+    return register_ops.client_balances(MonthEnd(spark, folder).typed_register)
+
+
+def branch_register_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The branch offices' register exports as one typed register in source order; errors and table written."""
+    m = MonthEnd(spark, folder)
+    entries = branch_entries(read_table(spark, folder, "register_exports"))
+    raw = numbered_rows(entries, ("file_id", "record_no"), m.path("branch_entries"), "row_no")
+    write_table(validation.register_validation_errors(raw, m.inputs.currency_codes), m.path("branch_validation_errors"))
+    typed = register_ops.typed_register(raw, extra=["file_id"])
+    return replace_table(typed.select("row_no", "file_id", *register_ops.TYPED_REGISTER_COLUMNS[1:]), m.path("branch_register"))
+
+
+def register_without_statement_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Banks and months with register income but no delivered statement file."""
+    m = MonthEnd(spark, folder)
+    branches = branch_entries(read_table(spark, folder, "register_exports")).withColumnRenamed("record_no", "row_no")
+    columns = ["provider_name", "datetime", "operation_type"]
+    income = m.typed_register.select(*columns).unionByName(register_ops.typed_register(branches).select(*columns))
+    return register_ops.income_without_statements(income, m.statements, m.inputs.providers)
+
+
 # Validation ------------------------------------------------------------------
 
 
@@ -193,14 +218,37 @@ def uncarried_debit_fees(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile.uncarried_debit_fees(m.statements, m.bucket)
 
 
+def fee_carry_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Credits that compete for one debit's fee."""
+    m = MonthEnd(spark, folder)
+    return fees.fee_carry_conflicts(m.statements, m.bucket)
+
+
+def bank_charges_by_tariff_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank charges on credits under each of the banks' terms."""
+    m = MonthEnd(spark, folder)
+    return fees.bank_charges_by_tariff_period(m.credits, m.inputs.tariffs, read_table(spark, folder, "tariff_revisions"))
+
+
 # Reconciliation ------------------------------------------------------------------
 
 
+def two_sided_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Bank credits and register income paired one to one, with what is left over on either side."""
+    m = MonthEnd(spark, folder)
+    return matching.two_sided_reconciliation(m.credits, m.typed_register)
+
+
+def unbooked_credit_causes(spark: SparkSession, folder: str) -> DataFrame:
+    """Why each unbooked bank credit found no register entry."""
+    m = MonthEnd(spark, folder)
+    return matching.unbooked_credit_causes(m.credits, m.typed_register)
+
+
 def register_fullness(spark: SparkSession, folder: str) -> DataFrame:
     """Each bank credit with its register matches; table written."""
     m = MonthEnd(spark, folder)
-    write_table(m.fullness, m.path("register_fullness"))
-    return spark.read.parquet(m.path("register_fullness"))
+    return replace_table(m.fullness, m.path("register_fullness"))
 
 
 def register_fullness_with_amount(spark: SparkSession, folder: str) -> DataFrame:
@@ -218,14 +266,12 @@ def credit_match_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def fullness_verdict(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every bank credit is in the register, and how many are not."""
-    m = MonthEnd(spark, folder)
-    return reconcile.fullness_verdict(m.credits, m.fullness)
+    return reconcile.fullness_verdict(MonthEnd(spark, folder).fullness)
 
 
 def monthly_match_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Share of bank credits booked, per month, bank and currency."""
-    m = MonthEnd(spark, folder)
-    return reconcile.monthly_match_rates(m.credits, m.fullness)
+    return reconcile.monthly_match_rates(MonthEnd(spark, folder).fullness)
 
 
 def near_miss_credits(spark: SparkSession, folder: str) -> DataFrame:
@@ -248,7 +294,7 @@ def register_income_without_credit(spark: SparkSession, folder: str) -> DataFram
 def ordered_statement_export(spark: SparkSession, folder: str) -> DataFrame:
     """Register fullness rows with their published positions."""
     m = MonthEnd(spark, folder)
-    return reconcile.ordered_statement_export(m.fullness, m.bucket)
+    return reconcile.ordered_statement_export(m.fullness, m.path("ordered_statements"))
 
 
 # Audit -------------------------------------------------------------------------
@@ -257,8 +303,7 @@ def ordered_statement_export(spark: SparkSession, folder: str) -> DataFrame:
 def commission_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Bank commissions against tariff rates; table written."""
     m = MonthEnd(spark, folder)
-    write_table(m.audit, m.path("commissions"))
-    return spark.read.parquet(m.path("commissions"))
+    return replace_table(m.audit, m.path("commissions"))
 
 
 def commission_discrepancies(spark: SparkSession, folder: str) -> DataFrame:
@@ -293,8 +338,7 @@ def ledger_measures(spark: SparkSession, folder: str) -> DataFrame:
 def monthly_base(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly base per month, provider and currency; table written."""
     m = MonthEnd(spark, folder)
-    write_table(m.base, m.path("monthly_base"))
-    return spark.read.parquet(m.path("monthly_base"))
+    return replace_table(m.base, m.path("monthly_base"))
 
 
 def turnover_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -338,7 +382,10 @@ def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerflow.plans.month_end import publish
 
     m = MonthEnd(spark, folder)
-    return publish(spark, m.base, m.path("reports"))
+    version = new_version(m.path("reports"))
+    published = publish(spark, replace_table(m.base, m.path("monthly_base")), version)
+    make_current(spark, m.path("reports"), version)
+    return published
 
 
 # Whole runs ------------------------------------------------------------------------
@@ -363,12 +410,16 @@ def idempotent_statement_load(spark: SparkSession, folder: str) -> DataFrame:
     from ledgerflow.plans.loading import load_statement_sources
 
     m = MonthEnd(spark, folder)
-    return load_statement_sources(m, m.path("statements_by_source"))
+    return load_statement_sources(m, m.path("statement_loads"))
 
 
 # Streams -----------------------------------------------------------------------------
 
 
+# Files that one micro-batch takes at most, so that a backlog is worked off in pieces.
+FILES_PER_BATCH = 1000
+
+
 def _stream_setup(spark: SparkSession, folder: str, name: str):
     from ledgerflow.streaming.continuous import StreamSources, StreamTables
 
@@ -381,6 +432,7 @@ def _stream_setup(spark: SparkSession, folder: str, name: str):
         tariffs=m.inputs.tariffs,
         providers=m.inputs.providers,
         currency_codes=m.inputs.currency_codes,
+        max_files_per_trigger=FILES_PER_BATCH,
     )
     return src, StreamTables(m.path(name))
 

@@ -1,18 +1,19 @@
 """Idempotent, resumable loading of statement sources into the statements table.
 
-A source is one archive or one loose file. The table is partitioned by
-source, and each load overwrites exactly the partitions of the sources it
-loads (dynamic partition overwrite), so loading a source again replaces its
-rows and never adds to them. A manifest beside the table records every
-source whose partition was committed; a resumed run loads what the manifest
-does not list yet. A source that is re-delivered under a new id is a new
-source and keeps its own rows.
+A source is one archive or one loose file. Each load writes the rows of all its
+sources into one new partition of the table. A manifest beside the table then names
+the load that each of those sources is now read from, so loading a source again
+replaces its rows, even by none. A load that stops before its manifest entry was never
+made: nothing reads its rows, and a resumed run loads its sources again. A source that
+is re-delivered under a new id is a new source and keeps its own rows.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +29,20 @@ def manifest_path(table_path: str) -> str:
 
 
 def loaded_sources(m: MonthEnd, table_path: str) -> DataFrame:
-    """Sources recorded as loaded: (source, source_id)."""
+    """The load that each loaded source is read from: (source, source_id, load, load_no)."""
     try:
-        return m.spark.read.parquet(manifest_path(table_path)).select(*SOURCE_KEY).distinct()
-    except Exception:
-        return m.spark.createDataFrame([], "source string, source_id bigint")
+        loads = m.spark.read.parquet(manifest_path(table_path))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return m.spark.createDataFrame([], "source string, source_id bigint, load string, load_no bigint")
+    return loads.groupBy(*SOURCE_KEY).agg(F.max_by("load", "load_no").alias("load"), F.max("load_no").alias("load_no"))
+
+
+def loaded_statements(m: MonthEnd, table_path: str) -> DataFrame:
+    """The statements table: every loaded source's rows, once."""
+    rows = m.spark.read.option("basePath", table_path).parquet(f"{table_path}/load=*")
+    return rows.join(loaded_sources(m, table_path), [*SOURCE_KEY, "load"], "left_semi").select(*STATEMENT_COLUMNS)
 
 
 def all_sources(m: MonthEnd) -> DataFrame:
@@ -77,13 +87,11 @@ def load_statement_sources(
         chosen = chosen.join(loaded_sources(m, table_path), list(SOURCE_KEY), "left_anti")
     chosen = chosen.distinct()
 
+    number = (loaded_sources(m, table_path).agg(F.max("load_no")).first()[0] or 0) + 1
+    load = f"load-{uuid.uuid4().hex}"
     part = _restricted(m, chosen)
-    rows = part.statements_with_source.select(*SOURCE_KEY, *STATEMENT_COLUMNS)
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*SOURCE_KEY)
-        .parquet(table_path)
-    )
-    chosen.withColumn("loaded_at", F.current_timestamp()).write.mode("append").parquet(manifest_path(table_path))
-    return spark.read.parquet(table_path).select(*STATEMENT_COLUMNS)
+    part.statements_with_source.select(*SOURCE_KEY, *STATEMENT_COLUMNS).write.parquet(f"{table_path}/load={load}")
+    part.release()
+    entries = chosen.select(*SOURCE_KEY, F.lit(load).alias("load"), F.lit(number).cast("bigint").alias("load_no"))
+    entries.write.mode("append").parquet(manifest_path(table_path))
+    return loaded_statements(m, table_path)

@@ -3,8 +3,9 @@
 Each stage writes its output and the next stage reads that written table, so
 lineage is cut at every step: a lost executor recomputes at most one stage,
 and the expensive statement parsing runs once however many outputs use it.
-Every output is replaced whole, so a rerun, or a run stopped midway and
-started again, leaves the same outputs as one complete run.
+A run writes all its outputs into a folder of its own, which becomes the current
+one when the last of them is complete. A run that fails or stops midway leaves the
+outputs of the run before it in force.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerflow.operators import audit as audit_ops
 from ledgerflow.operators import reconcile, reports, validation
 from ledgerflow.plans.pipeline import MonthEnd
-from ledgerflow.sources.sinks import publish_reports, write_table
+from ledgerflow.sources.sinks import make_current, new_version, publish_reports, save
 
 SUMMARY_SCHEMA = "label string, n_rows bigint, n_errors bigint, is_valid boolean"
 
@@ -34,22 +35,21 @@ def publish(spark: SparkSession, base: DataFrame, path: str) -> DataFrame:
 def run_month_end(spark: SparkSession, folder: str, m: MonthEnd | None = None) -> DataFrame:
     """Run every stage, writing each output; returns Report 1 as published."""
     m = m or MonthEnd(spark, folder)
-    read = spark.read.parquet
+    run = new_version(m.path("month_end"))
     tariffs, providers, codes = m.inputs.tariffs, m.inputs.providers, m.inputs.currency_codes
 
-    write_table(validation.statement_validation_errors(m.raw_statements, codes), m.path("statement_validation_errors"))
-    write_table(m.statements, m.path("statements"))
-    write_table(validation.register_validation_errors(m.inputs.register, codes), m.path("register_validation_errors"))
-    write_table(m.typed_register, m.path("register"))
-    statements, register = read(m.path("statements")), read(m.path("register"))
+    save(validation.statement_validation_errors(m.raw_statements, codes), f"{run}/statement_validation_errors")
+    statements = save(m.statements, f"{run}/statements")
+    m.release()
+    save(validation.register_validation_errors(m.inputs.register, codes), f"{run}/register_validation_errors")
+    register = save(m.typed_register, f"{run}/register")
 
-    credits = reconcile.bank_credits(statements, m.bucket)
-    write_table(reconcile.register_fullness(credits, register), m.path("register_fullness"))
-    write_table(audit_ops.commission_audit(read(m.path("register_fullness")), tariffs), m.path("commissions"))
-    ledger = reports.ledger_measures(register, read(m.path("commissions")), tariffs, providers)
-    write_table(reports.monthly_base(ledger), m.path("monthly_base"))
-    publish(spark, read(m.path("monthly_base")), m.path("reports"))
-    return read(m.path("reports") + "/Report 1").drop("title")
+    fullness = save(reconcile.register_fullness(reconcile.bank_credits(statements, m.bucket), register), f"{run}/register_fullness")
+    audit = save(audit_ops.commission_audit(fullness, tariffs), f"{run}/commissions")
+    base = save(reports.monthly_base(reports.ledger_measures(register, audit, tariffs, providers)), f"{run}/monthly_base")
+    publish(spark, base, f"{run}/reports")
+    make_current(spark, m.path("month_end"), run)
+    return spark.read.parquet(f"{run}/reports/Report 1").drop("title")
 
 
 def run_month_end_strict(spark: SparkSession, folder: str) -> DataFrame:

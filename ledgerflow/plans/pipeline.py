@@ -95,7 +95,7 @@ class MonthEnd:
     @cached_property
     def records(self) -> DataFrame:
         # Read twice: once for each file's header, once for its data records.
-        return self._keep(file_records(self.lines))
+        return self._keep(file_records(self.lines, keep=self._keep))
 
     @cached_property
     def delimiters(self) -> DataFrame:

@@ -37,8 +37,6 @@ LINE_SCHEMA = (
     "line_no int, text string, trailing boolean"
 )
 
-ARCHIVE_MEMBER_SCHEMA = "archive_id bigint, member string, received_at timestamp_ntz, text string"
-
 _BATCH_ROWS = 8192
 
 
@@ -97,19 +95,6 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield flush()
 
 
-def _member_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for archive_id, received_at, member, text in _members(batches):
-        yield pa.RecordBatch.from_arrays(
-            [
-                pa.array([archive_id], pa.int64()),
-                pa.array([member], pa.string()),
-                pa.array([received_at], pa.timestamp("us")),
-                pa.array([text], pa.string()),
-            ],
-            names=["archive_id", "member", "received_at", "text"],
-        )
-
-
 def archive_lines(archives: DataFrame) -> DataFrame:
     """Unzip every archive and emit the physical lines of each non-directory member."""
     return archives.select("archive_id", "received_at", "content").mapInArrow(
@@ -117,13 +102,6 @@ def archive_lines(archives: DataFrame) -> DataFrame:
     )
 
 
-def scan_archives(archives: DataFrame) -> DataFrame:
-    """Every non-directory member of every archive, decoded as UTF-8 text."""
-    return archives.select("archive_id", "received_at", "content").mapInArrow(
-        _member_batches, ARCHIVE_MEMBER_SCHEMA
-    )
-
-
 def loose_lines(statement_lines: DataFrame) -> DataFrame:
     """Loose statement files in the common line shape."""
     return statement_lines.select(
@@ -135,8 +113,3 @@ def loose_lines(statement_lines: DataFrame) -> DataFrame:
         F.col("text"),
         F.lit(False).alias("trailing"),
     )
-
-
-def statement_file_lines(archives: DataFrame, statement_lines: DataFrame) -> DataFrame:
-    """All delivered statement files, zipped and loose, as physical lines."""
-    return archive_lines(archives).unionByName(loose_lines(statement_lines))

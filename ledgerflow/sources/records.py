@@ -21,6 +21,8 @@ materialised once (``ledgerflow.materialize.reuse``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -38,15 +40,15 @@ def _clean_lines(lines: DataFrame) -> DataFrame:
     return lines.filter(~F.col("trailing")).select(*FILE_KEY, "received_at", "line_no", text.alias("text"))
 
 
-# A quoted field from the start of a field to its closing quote, and the rest of one begun on an earlier line.
+# The rest of a quoted field up to its closing quote.
 _CONTENT = r'[^"]*+(?:""[^"]*+)*+"'
-_QUOTED = r'(^|[,;])"' + _CONTENT
 _REST = "^" + _CONTENT
 
 
-def _ends_inside(text: Column) -> Column:
+def _ends_inside(text: Column, separators: str) -> Column:
     """1 if a line that starts outside a quoted field ends inside one, else 0."""
-    return F.regexp_replace(text, _QUOTED, "$1").rlike(r'(^|[,;])"').cast("int")
+    opening = f'(^|[{separators}])"'
+    return F.regexp_replace(text, opening + _CONTENT, "$1").rlike(opening).cast("int")
 
 
 def _with_case(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
@@ -73,9 +75,13 @@ def _after(case: str) -> Column:
     return F.when(F.col(case) == 0, F.col("__from0")).otherwise(F.col("__from1"))
 
 
-def file_records(lines: DataFrame, block_size: int = 4096) -> DataFrame:
+def file_records(
+    lines: DataFrame, block_size: int = 4096, separators: str = ",;", keep: Callable[[DataFrame], DataFrame] = reuse
+) -> DataFrame:
     """One row per CSV record of every file in ``lines`` (the common line shape).
 
+    Fields begin after one of ``separators``. ``keep`` caches the windowed lines.
+
     Loose files drop each line's trailing ``\\r``; archive members keep inner
     ``\\r\\n`` breaks of multi-line records and drop only the record's final
     ``\\r``. A byte order mark at the start of line 1 is dropped, blank records
@@ -85,15 +91,15 @@ def file_records(lines: DataFrame, block_size: int = 4096) -> DataFrame:
     body = _clean_lines(lines)
     quoted = F.contains("text", F.lit('"'))
     rest = F.regexp_replace("text", _REST, "x")
-    body = body.withColumn("__from0", F.when(quoted, _ends_inside(F.col("text"))).otherwise(0))
-    body = body.withColumn("__from1", F.when(quoted & F.col("text").rlike(_REST), _ends_inside(rest)).otherwise(1))
+    body = body.withColumn("__from0", F.when(quoted, _ends_inside(F.col("text"), separators)).otherwise(0))
+    body = body.withColumn("__from1", F.when(quoted & F.col("text").rlike(_REST), _ends_inside(rest, separators)).otherwise(1))
     body = body.withColumn("__block", F.floor(F.col("line_no") / F.lit(block_size)))
     body = body.repartition(*FILE_KEY, *block)
 
     upto = Window.partitionBy(*FILE_KEY, *block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = _with_case(body, [*FILE_KEY, *block], "line_no")
     local = local.withColumn("__r0", F.sum(1 - F.col("__case0")).over(upto)).withColumn("__r1", F.sum(1 - F.col("__case1")).over(upto))
-    local = reuse(local)
+    local = keep(local)
 
     blocks = local.groupBy(*FILE_KEY, *block).agg(
         F.max_by(_after("__case0"), "line_no").alias("__from0"),
@@ -141,8 +147,3 @@ def file_records(lines: DataFrame, block_size: int = 4096) -> DataFrame:
         F.col("first_line_no").cast("int").alias("first_line_no"),
         text.alias("text"),
     )
-
-
-def statement_files(lines: DataFrame) -> DataFrame:
-    """One row per delivered file with its delivery time."""
-    return lines.groupBy(*FILE_KEY).agg(F.max("received_at").alias("received_at"))

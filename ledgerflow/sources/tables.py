@@ -103,30 +103,3 @@ def union_tariffs(*schedules: DataFrame) -> DataFrame:
     for s in schedules[1:]:
         out = out.unionByName(s)
     return out
-
-
-def scan_register(spark: SparkSession, path: str) -> DataFrame:
-    """Read a register CSV export: header row, every column as text, empty cells NULL.
-
-    ``row_no`` is not part of the export, so it is taken from the file position
-    of each data row: the file name and byte offset order the rows without a
-    global sort.
-    """
-    schema = ", ".join(f"`{c}` string" for c in REGISTER_TEXT_COLUMNS)
-    df = (
-        spark.read.option("header", True)
-        .option("escape", '"')
-        .option("multiLine", True)
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .schema(schema)
-        .csv(path)
-    )
-    return df.select(F.monotonically_increasing_id().alias("row_no"), *REGISTER_TEXT_COLUMNS)
-
-
-def company_name(providers: DataFrame) -> DataFrame:
-    """One-row frame with the company's own provider name (kind ``company``)."""
-    return providers.filter(F.col("kind") == "company").select(
-        F.col("provider_name").alias("company_name")
-    )

@@ -196,10 +196,8 @@ def _refresh(spark: SparkSession, batch_id: int, new_s: DataFrame, new_r: DataFr
     pairs_df = by_tx.select(month.alias("year_month"), "currency").union(
         new_r.select(month.alias("year_month"), "currency")
     ).dropna().distinct()
-    pairs = [(r[0], r[1]) for r in pairs_df.collect()]
-    if not pairs:
-        return
-    pair_list = spark.createDataFrame(pairs, "year_month string, currency string")
+    pairs_df.write.mode("overwrite").parquet(f"{staged}/months")
+    pair_list = spark.read.parquet(f"{staged}/months")
     reg_rows = all_register.withColumn("__ym", month).join(
         pair_list, (F.col("__ym") == pair_list["year_month"]) & (all_register["currency"] == pair_list["currency"]), "left_semi"
     ).select(*TYPED_REGISTER_COLUMNS)
@@ -209,7 +207,10 @@ def _refresh(spark: SparkSession, batch_id: int, new_s: DataFrame, new_r: DataFr
         tariff_table(src.tariffs),
     )
     ledger = reports.ledger_measures(reg_rows, audit_rows, tariff_table(src.tariffs), src.providers)
-    _overwrite(reports.monthly_base(ledger), out.monthly_base, ["year_month", "currency"])
+    # Partition values lose the difference between '' and NULL, so the real columns stay in the rows.
+    base = reports.monthly_base(ledger).withColumn("month_part", F.concat(F.lit("m"), "year_month"))
+    base = base.withColumn("currency_part", F.concat(F.lit("c"), "currency"))
+    _overwrite(base, out.monthly_base, ["month_part", "currency_part"])
 
 
 def _run(query_stream: DataFrame, handler, checkpoint: str, trigger: dict) -> StreamingQuery:
