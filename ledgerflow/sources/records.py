@@ -80,7 +80,7 @@ def file_records(
 ) -> DataFrame:
     """One row per CSV record of every file in ``lines`` (the common line shape).
 
-    Fields begin after one of ``separators``. ``keep`` caches the windowed lines.
+    A file counts as received with the last of its lines. Fields begin after one of ``separators``. ``keep`` caches the windowed lines.
 
     Loose files drop each line's trailing ``\\r``; archive members keep inner
     ``\\r\\n`` breaks of multi-line records and drop only the record's final
@@ -106,12 +106,17 @@ def file_records(
         F.max_by(_after("__case1"), "line_no").alias("__from1"),
         F.max("__r0").alias("__s0"),
         F.max("__r1").alias("__s1"),
+        F.max("received_at").alias("__received"),
     )
     before = Window.partitionBy(*FILE_KEY).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
     blocks = _with_case(blocks, list(FILE_KEY), "__block").withColumnRenamed("__case0", "__start")
     blocks = blocks.withColumn("__sc", F.when(F.col("__start") == 0, F.col("__s0")).otherwise(F.col("__s1")))
     blocks = blocks.select(
-        *FILE_KEY, *block, "__start", F.coalesce(F.sum("__sc").over(before), F.lit(0)).alias("__roff")
+        *FILE_KEY,
+        *block,
+        "__start",
+        F.coalesce(F.sum("__sc").over(before), F.lit(0)).alias("__roff"),
+        F.max("__received").over(Window.partitionBy(*FILE_KEY)).alias("__received"),
     )
 
     j = local.join(blocks, [*FILE_KEY, *block], "inner")
@@ -121,7 +126,7 @@ def file_records(
     record_no = F.col("__roff") + F.when(outside, F.col("__r0")).otherwise(F.col("__r1"))
     j = j.select(
         *FILE_KEY,
-        "received_at",
+        F.col("__received").alias("received_at"),
         "line_no",
         "text",
         record_no.alias("record_no"),

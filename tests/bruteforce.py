@@ -73,7 +73,7 @@ def files(folder: str) -> list[dict]:
                 source="loose",
                 source_id=fid,
                 member=name,
-                received_at=rows[0]["received_at"],
+                received_at=max(r["received_at"] for r in rows),
                 text="\n".join(r["text"] for r in rows),
                 lines=[r["text"] for r in rows],
             )

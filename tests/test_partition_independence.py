@@ -7,6 +7,7 @@ summary. Each variant must give the same rows as the default.
 
 from __future__ import annotations
 
+import tempfile
 from collections import Counter
 from datetime import datetime
 
@@ -14,6 +15,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import reconcile
+from ledgerflow.operators.fees import fee_carry_conflicts
+from ledgerflow.operators.windows import numbered_rows
 from ledgerflow.plans.pipeline import MonthEnd
 from ledgerflow.sources.archives import LINE_SCHEMA
 from ledgerflow.sources.records import file_records
@@ -72,7 +75,16 @@ def test_neighbours_do_not_depend_on_bucket(spark, sf001, bucket):
     assert _rows(reconcile.uncarried_debit_fees(m.statements, bucket)) == _rows(reconcile.uncarried_debit_fees(m.statements))
 
 
-@pytest.mark.parametrize("bucket", ["minute", "year"])
-def test_positions_do_not_depend_on_bucket(spark, sf001, bucket):
-    m = MonthEnd(spark, sf001)
-    assert _rows(reconcile.ordered_statement_export(m.fullness, bucket)) == _rows(reconcile.ordered_statement_export(m.fullness))
+@pytest.mark.parametrize("bucket", ["second", "year"])
+def test_fee_conflicts_do_not_depend_on_bucket(spark, odd, bucket):
+    m = MonthEnd(spark, odd)
+    assert _rows(fee_carry_conflicts(m.statements, bucket)) == _rows(fee_carry_conflicts(m.statements))
+
+
+def test_numbers_follow_the_order(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    names = spark.range(1000).select((F.col("id") % 7).alias("a"), F.when(F.col("id") % 5 > 0, F.col("id")).alias("b"), "id")
+    got = numbered_rows(names, ("a", "b", "id"), folder, "position").orderBy("position").collect()
+    order = sorted(((i % 7, i % 5 == 0, i) for i in range(1000)))
+    assert [(r.position, r.id) for r in got] == [(n, i) for n, (_, _, i) in enumerate(order, 1)]
+    assert numbered_rows(names.filter("id < 0"), ("a", "b", "id"), folder, "position").count() == 0

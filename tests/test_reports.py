@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 import os
 import tempfile
 from collections import Counter, defaultdict
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from ledgerflow.operators import reports, validation
 from ledgerflow.plans import jobs
+from ledgerflow.plans import loading
 from ledgerflow.plans.loading import load_statement_sources
+from ledgerflow.sources.sinks import current_version, write_table
 from ledgerflow.plans.pipeline import MonthEnd
 
 
@@ -123,9 +126,35 @@ def test_month_end_close_rerun_is_stable(spark, sf001, m):
     again = Counter(tuple(r) for r in jobs.month_end_close(spark, sf001).collect())
     expected = Counter(tuple(r) for r in reports.turnover_report(m.base).collect())
     assert first == again == expected
-    for name in ("statements", "register", "register_fullness", "commissions", "monthly_base",
-                 "statement_validation_errors", "register_validation_errors", "reports/Report 1", "reports/Report 2"):
-        assert spark.read.parquet(m.path(name)).count() >= 0
+    run = current_version(spark, m.path("month_end"))
+    for name, table in (("statements", m.statements), ("register", m.typed_register), ("register_fullness", m.fullness),
+                        ("commissions", m.audit), ("monthly_base", m.base), ("reports/Report 1", reports.turnover_report(m.base))):
+        assert spark.read.parquet(f"{run}/{name}").count() == table.count()
+
+
+def test_month_end_close_that_stops_leaves_the_run_before_it(spark, sf001, m, monkeypatch):
+    jobs.month_end_close(spark, sf001)
+    before = current_version(spark, m.path("month_end"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(reports, "monthly_base", stop)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.month_end_close(spark, sf001)
+    assert current_version(spark, m.path("month_end")) == before
+    assert spark.read.parquet(f"{before}/reports/Report 1").count() > 0
+    assert jobs.month_end_close(spark, sf001).count() > 0
+    assert current_version(spark, m.path("month_end")) != before
+
+
+def test_failed_write_keeps_the_table_before_it(spark):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "table")
+    write_table(spark.range(3), path)
+    with pytest.raises(Exception, match="made to fail"):
+        write_table(spark.range(5).select(F.when(F.col("id") > 3, F.raise_error(F.lit("made to fail"))).otherwise(F.col("id")).alias("id")), path)
+    assert spark.read.parquet(current_version(spark, path)).count() == 3
 
 
 def test_strict_gate_refuses_invalid_input(spark, sf001, m):
@@ -146,3 +175,24 @@ def test_idempotent_load_subset_then_all(spark, sf001, m):
     got = load_statement_sources(m, path, resume=True)
     cols = got.columns
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in m.statements.select(*cols).collect())
+
+
+def test_reload_without_rows_replaces_and_a_stopped_load_counts_for_nothing(spark, sf001, m, monkeypatch):
+    path = os.path.join(tempfile.mkdtemp(prefix="run-"), "statements")
+    one, other = (r.file_id for r in m.inputs.lines.filter("line_no = 8").select("file_id").distinct().orderBy("file_id").limit(2).collect())
+    all_rows = load_statement_sources(m, path, [("loose", one), ("loose", other)]).count()
+    # The same delivery again, now with its preamble and header only.
+    emptied = MonthEnd(spark, sf001, inputs=replace(m.inputs, lines=m.inputs.lines.filter("line_no <= 6")))
+    left = load_statement_sources(emptied, path, [("loose", one)]).count()
+    assert 0 < left < all_rows
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(loading, "manifest_path", lambda table: stop() if os.path.exists(table + "_stop") else table + "_manifest")
+        open(path + "_stop", "w").close()
+        with pytest.raises(KeyboardInterrupt):
+            load_statement_sources(m, path, [("loose", one)])
+    assert loading.loaded_statements(m, path).count() == left
+    assert load_statement_sources(m, path, [("loose", one)]).count() == all_rows

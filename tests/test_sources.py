@@ -1,36 +1,36 @@
-"""Readers: the register CSV export and the fee schedule helpers."""
+"""Readers: branch register exports and the fee schedule helpers."""
 
 from __future__ import annotations
 
 import os
-import tempfile
 
 from ledgerflow.operators.register import typed_register
-from ledgerflow.sources.tables import REGISTER_TEXT_COLUMNS, scan_register, tariff_table, union_tariffs
-
-# Made-up register export: a quoted commentary with a comma, a quote and a line
-# break, empty cells, a lower-case currency and an unpadded time.
-REGISTER_CSV = (
-    "account_name,datetime,transaction_id,provider_id,provider_name,operation_type,currency,amount,commission,commentary\n"
-    'Acme_Ltd_USD,2023-01-05 10:00:00,T1,1,Gold Fix,income,USD,1000,0,"top-up, ""first""\nsecond line"\n'
-    "Acme_Ltd_USD,2023-1-10 8:0:0,T4,,,outcome,usd,400,10,\n"
-)
-
-
-def test_scan_register_reads_text_and_empty_cells(spark):
-    folder = tempfile.mkdtemp(prefix="run-")
-    path = os.path.join(folder, "register.csv")
-    with open(path, "w", encoding="utf-8") as f:
-        f.write(REGISTER_CSV)
-    df = scan_register(spark, path)
-    assert df.columns == ["row_no", *REGISTER_TEXT_COLUMNS]
-    assert all(t == "string" for c, t in df.dtypes if c != "row_no")
+from ledgerflow.sources.branches import branch_entries
+from ledgerflow.sources.tables import REGISTER_TEXT_COLUMNS, tariff_table, union_tariffs
+
+# Made-up export: a byte order mark, a blank record before the header, reordered and unknown
+# columns, a quoted commentary with a comma, a quote and a line break, a quote after ';', and
+# a record without its last field.
+EXPORT = [
+    "\ufeff\r",
+    "transaction_id,branch,currency,provider_name,datetime,amount,commentary\r",
+    'T1,North,USD,Gold Fix,2023-01-05 10:00:00,1000,"top-up, ""first""\r',
+    'second line"\r',
+    "  \r",
+    'T4,a;"b,usd,,2023-1-10 8:0:0,400\r',
+]
+
+
+def test_branch_entries(spark):
+    exports = spark.createDataFrame([(7, "made_up.csv", n, t) for n, t in enumerate(EXPORT, 1)], "file_id bigint, file_name string, line_no int, text string")
+    df = branch_entries(exports)
+    assert df.columns == ["file_id", "record_no", *REGISTER_TEXT_COLUMNS]
     rows = {r.transaction_id: r for r in df.collect()}
-    assert rows["T1"].commentary == 'top-up, "first"\nsecond line'
-    assert rows["T4"].provider_id is None and rows["T4"].provider_name is None and rows["T4"].commentary is None
-    typed = {r.transaction_id: r for r in typed_register(df).collect()}
-    assert typed["T4"].provider_name == "nan"
-    assert str(typed["T4"].datetime) == "2023-01-10 08:00:00"
+    assert set(rows) == {"T1", "T4"}
+    assert rows["T1"].commentary == 'top-up, "first"\nsecond line' and rows["T1"].account_name is None
+    assert rows["T4"].provider_name is None and rows["T4"].commentary is None and rows["T4"].currency == "usd"
+    typed = {r.transaction_id: r for r in typed_register(df.withColumnRenamed("record_no", "row_no")).collect()}
+    assert typed["T4"].provider_name == "nan" and str(typed["T4"].datetime) == "2023-01-10 08:00:00"
 
 
 def test_tariff_helpers(spark, sf001):

@@ -106,7 +106,7 @@ def test_commission_audit(m):
         "N1": ("T2", Decimal("1.3000"), False, Decimal("0E-10"), True),
         "N3": ("T3", Decimal("31.0000"), False, Decimal("1.0000000000"), False),
     }
-    assert reconcile.fullness_verdict(m.credits, m.fullness).first().missing == 1
+    assert reconcile.fullness_verdict(m.fullness).first().missing == 1
 
 
 def test_reports(m):
