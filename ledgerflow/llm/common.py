@@ -102,6 +102,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str = "text", limit: int =
         edges = np.flatnonzero(np.diff(group)) + 1
         for start, end in zip([0, *edges], [*edges, batch.num_rows]):
             yield batch.slice(start, end - start)
+    # Python workers live on between tasks: hand back what Arrow holds in reserve.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 _SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 _WORD_END = r"([^\PL\x{130}])([!-/:-@\[-`{-~])"
 #: Chunks remembered by each Python worker.
-REMEMBERED = 1_000_000
+REMEMBERED = 300_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
