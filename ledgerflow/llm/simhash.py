@@ -41,7 +41,7 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
     columns = [words[i:] for i in range(min(shingle_words, len(words)))]
     shingles = map(b" ".join, zip(*columns))
     n, ones = 0, np.zeros(BITS, np.int64)
-    while len(part := np.fromiter((xxhash.xxh64_intdigest(s, 42) for s, _ in zip(shingles, range(65536))), "<u8")):
+    while len(part := np.fromiter((xxhash.xxh64_intdigest(s, 42) for _, s in zip(range(65536), shingles)), "<u8")):
         n += len(part)
         ones += np.unpackbits(part.view(np.uint8), bitorder="little").reshape(-1, BITS).sum(axis=0, dtype=np.int64)
     return int(np.packbits(2 * ones > n, bitorder="little").view("<u8")[0])

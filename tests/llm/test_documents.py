@@ -92,6 +92,12 @@ def test_near_duplicates(odd_documents, rows):
     assert kept.columns == odd_documents.columns and kept.count() == len(set(group.values()))
 
 
+def test_every_shingle_of_a_long_text_counts():
+    """One word leads by one, so each word that is left out changes the fingerprint."""
+    text = "a b " * 65536 + "a"
+    assert simhash.fingerprint(text.encode(), 1) == plain_fingerprint(text, 1)
+
+
 @pytest.mark.parametrize("limit", [1, 64])
 def test_links_connect_all_near_fingerprints(spark, monkeypatch, limit):
     monkeypatch.setattr(simhash, "PAIRWISE_LIMIT", limit)
