@@ -76,7 +76,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     ``host``, ``path``, ``rule`` (the longest that fits, or null) and ``verdict``, ``allow``
     or ``block``. A page that no rule names is blocked if one of its aliases is blocked by
     a rule. Aliases share an address, or redirects and canonical links join them over
-    any number of steps. A null URL, or one without ``://``, has no host and no aliases
+    any number of steps; the target of a link is one even if it has no row. A null URL, or one without ``://``, has no host and no aliases
     and is allowed. Other columns are ignored; an empty table gives no rows.
     """
     url, html = F.col("url"), F.coalesce("html", F.lit(""))
@@ -84,12 +84,18 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     judged = cut(
         pages.select(
             "page_id", host_of(url).alias("host"), path_of(url).alias("path"), address(url).alias("address"),
-            F.transform(F.filter(links, lambda link: link.isNotNull()), address).alias("links"),
-        ).withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
+            F.transform(
+                F.filter(links, lambda link: link.isNotNull()),
+                lambda link: F.struct(address(link).alias("address"), host_of(link).alias("host"), path_of(link).alias("path")),
+            ).alias("links"),
+        )
+        .withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
+        .withColumn("leads_to_blocked", F.exists("links", lambda link: rule_for(link["host"], link["path"], rules)["verdict"].eqNullSafe("block")))
+        .withColumn("links", F.col("links.address"))
     )
     aliases = connected_components(judged.select("address", F.explode("links").alias("link")))
     groups = judged.join(aliases, judged["address"] == aliases["node"], "left").withColumn("group", F.coalesce("component", "address"))
-    blocked = groups.where("found.verdict = 'block' and group is not null").select(F.col("group").alias("blocked")).distinct()
+    blocked = groups.where("(found.verdict = 'block' or leads_to_blocked) and group is not null").select(F.col("group").alias("blocked")).distinct()
     return groups.join(blocked, F.col("group") == F.col("blocked"), "left").select(
         "page_id", "host", "path", F.col("found.rule").alias("rule"),
         F.coalesce("found.verdict", F.when(F.col("blocked").isNotNull(), "block").otherwise("allow")).alias("verdict"),
