@@ -27,21 +27,32 @@ class Encoder:
 
     Chunks begin at white space and at a sign after a letter. The tokenizers used here
     split a text there anyway, so the ids of a text are those of its chunks in a row.
-    Words repeat, so most chunks are only looked up. The strings of special tokens are
-    treated as ordinary text.
+    Words repeat, so most chunks are only looked up. A text that holds the string of an
+    added token, such as ``<|endoftext|>``, is encoded whole: it has that token's id there.
     """
 
     def __init__(self, json: str):
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_str(json)
-        self._tokenizer.encode_special_tokens = True
+        self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """Ids (unsigned 32-bit) of each text with ``end_id`` after them; a null text is an empty one."""
         texts = pc.fill_null(texts, "")
+        whole = np.zeros(len(texts), bool)
+        for token in self._added:
+            whole |= pc.match_substring(texts, token).to_numpy(zero_copy_only=False)
+        if not whole.any():
+            return self._encode_chunks(texts, end_id)
+        found = self._encode_chunks(pc.if_else(pa.array(whole), "", texts), end_id)
+        for i in np.flatnonzero(whole):
+            found[i] = np.array([*self._tokenizer.encode(texts[int(i)].as_py(), add_special_tokens=False).ids, end_id], "<u4")
+        return found
+
+    def _encode_chunks(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         mark = next(c for c in map(chr, range(0xE000, 0xF900)) if not pc.any(pc.match_substring(texts, c)).as_py())
         marked = pc.replace_substring_regex(texts, _SPACE, mark + r"\0")
         lists = pc.split_pattern(pc.replace_substring_regex(marked, _WORD_END, rf"\1{mark}\2"), mark)

@@ -20,7 +20,6 @@ def plain_ids(name, texts, end_id):
     from tokenizers import Tokenizer
 
     plain = Tokenizer.from_str(tokenizer_json(name))
-    plain.encode_special_tokens = True
     return [[*plain.encode(text or "", add_special_tokens=False).ids, end_id] for text in texts]
 
 
@@ -32,6 +31,13 @@ def test_ids_equal_those_of_whole_texts(name):
     assert [ids.tolist() for ids in encoder(tokenizer_json(name)).encode(pa.array(texts), 1)] == plain_ids(name, texts, 1)
 
 
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_strings_of_added_tokens_have_their_ids(name):
+    texts = ["a b", "a <|endoftext|> b", None, "x<|endoftext|>", "<|startoftext|>A"]
+    found = [ids.tolist() for ids in encoder(tokenizer_json(name)).encode(pa.array(texts), 1)]
+    assert found == plain_ids(name, texts, 1) and encoder(tokenizer_json(name)).size - 1 in found[1]
+
+
 def test_token_files(spark, odd_documents, tmp_path):
     documents = odd_documents.where("doc_id is not null").dropDuplicates(["doc_id"])
     rows = sorted(documents.collect(), key=lambda r: r["doc_id"])
