@@ -16,7 +16,7 @@ from ledgerflow.llm.common import row_key, slices
 #: Buckets for n-grams, and the longest n-gram.
 BUCKETS = 1 << 16
 LONGEST = 3
-#: Rows of each language that the model learns from at most, about; chosen by a hash of their text.
+#: Rows of each language that the model learns from at most, about; chosen by a hash of id and text, so copies of a text are chosen one by one.
 TRAINING_ROWS = 20_000
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
@@ -67,18 +67,18 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def train(labelled: DataFrame) -> LanguageModel:
-    """Learn from ``text`` and ``lang``; rows without either are passed over.
+    """Learn from ``text`` and ``lang``; rows without either are passed over. ``doc_id`` tells copies apart.
 
     Of a language with many rows, about ``TRAINING_ROWS`` are used. What reaches the
     driver is a count for each language and bucket.
     """
-    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("lang", "text")
+    rows = labelled.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("doc_id", "lang", "text")
     parts = 1 << 20
     limits = {r["lang"]: min(parts, -(-TRAINING_ROWS * parts // r["count"])) for r in rows.groupBy("lang").count().collect()}
     if not limits:
         return LanguageModel([], np.zeros((BUCKETS, 0), np.float32), np.zeros(0, np.float32))
     limit = F.create_map(*(F.lit(x) for pair in limits.items() for x in pair))[F.col("lang")]
-    sample = rows.where(F.pmod(F.xxhash64("text"), F.lit(parts)) < limit)
+    sample = rows.where(F.pmod(F.xxhash64("doc_id", "text"), F.lit(parts)) < limit).select("lang", "text")
     counts = sample.mapInArrow(_count, "lang string, bucket long, n long").groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = sorted(counts["lang"].unique())
     table = counts.pivot(index="bucket", columns="lang", values="n").reindex(index=range(-1, BUCKETS), columns=languages).fillna(0).to_numpy()

@@ -102,6 +102,13 @@ def test_language_of_held_out_texts(spark):
     assert language.identify_language(odd, unknown).where("lang_pred = 'und' and score = 0").count() == 4
 
 
+def test_copies_of_a_text_are_sampled_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(language, "TRAINING_ROWS", 100)
+    rows = [(i, "one text" if i % 2 else f"text {i}", "aa" if i % 2 else "bb") for i in range(1200)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.languages == ["aa", "bb"] and 0.3 < np.exp(model.prior[0]) < 0.7
+
+
 def test_a_text_is_judged_alike_beside_any_other():
     texts = ["abc", "", "zebra crossing"]
     together, starts = language.hashed_grams(texts)
