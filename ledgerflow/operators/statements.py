@@ -20,7 +20,7 @@ from ledgerflow.functions.parsing import (
     parse_datetime,
     parse_money,
 )
-from ledgerflow.sources.records import FILE_KEY
+from ledgerflow.sources.records import FILE_KEY, chosen_delimiter, count_char
 
 PREAMBLE_RECORDS = 5
 HEADER_RECORD = PREAMBLE_RECORDS + 1
@@ -53,10 +53,6 @@ STATEMENT_COLUMNS = (
 BUSINESS_COLUMNS = STATEMENT_COLUMNS[2:]
 
 
-def _count_char(c: str, ch: str):
-    return F.length(c) - F.length(F.replace(F.col(c), F.lit(ch), F.lit("")))
-
-
 def file_delimiters(lines: DataFrame, delimiter: str | None = None) -> DataFrame:
     """Per file: commas and semicolons over its whole text, and the delimiter.
 
@@ -64,10 +60,10 @@ def file_delimiters(lines: DataFrame, delimiter: str | None = None) -> DataFrame
     empty file gives ``;``. Pass ``delimiter`` to force one for every file.
     """
     counts = lines.groupBy(*FILE_KEY).agg(
-        F.coalesce(F.sum(_count_char("text", ",")), F.lit(0)).cast("bigint").alias("commas"),
-        F.coalesce(F.sum(_count_char("text", ";")), F.lit(0)).cast("bigint").alias("semicolons"),
+        F.coalesce(F.sum(count_char("text", ",")), F.lit(0)).cast("bigint").alias("commas"),
+        F.coalesce(F.sum(count_char("text", ";")), F.lit(0)).cast("bigint").alias("semicolons"),
     )
-    chosen = F.lit(delimiter) if delimiter else F.when(F.col("commas") > F.col("semicolons"), ",").otherwise(";")
+    chosen = F.lit(delimiter) if delimiter else chosen_delimiter("commas", "semicolons")
     return counts.withColumn("delimiter", chosen)
 
 
@@ -241,74 +237,31 @@ def late_statement_rows(statements_with_source: DataFrame, grace_days: int = 5)
     )
 
 
-def redelivered_files(lines: DataFrame) -> DataFrame:
-    """Files whose whole text equals that of a file delivered earlier.
-
-    A file's text is its sequence of lines, so two files are equal exactly when
-    they have the same lines at the same positions. Files are grouped by a
-    fingerprint of that sequence (line count, length and two position-aware
-    hash sums, all computed with partial aggregation), the earliest file of
-    each group is the original, and every claimed copy is then confirmed line
-    by line against its original.
+def file_digests(lines: DataFrame) -> DataFrame:
+    """Per file: its delivery time, number of lines and characters, and 240 bits that stand for its text.
+
+    Each line's SHA-256, taken with its number, goes into the file's digest by exclusive or,
+    so lines may be combined in any order and each task sends on one row per file.
     """
-    line_hash = F.xxhash64(F.col("line_no"), F.col("text")).cast("decimal(38,0)")
-    line_hash2 = F.hash(F.col("text"), F.col("line_no")).cast("decimal(38,0)")
-    files = lines.groupBy(*FILE_KEY).agg(
+    line = F.sha2(F.concat_ws(":", F.col("line_no").cast("string"), "text"), 256)
+    hashed = lines.select(*FILE_KEY, "received_at", "text", line.alias("__line"))
+    parts = [F.bit_xor(F.conv(F.substring("__line", 1 + 15 * i, 15), 16, 10).cast("bigint")) for i in range(4)]
+    return hashed.groupBy(*FILE_KEY).agg(
         F.max("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("__n"),
-        F.sum(F.length("text")).alias("__len"),
-        F.sum(line_hash).alias("__h1"),
-        F.sum(line_hash2).alias("__h2"),
-    )
-    fp = ["__n", "__len", "__h1", "__h2"]
-    rank = F.struct("received_at", "source", "source_id", "member")
-    originals = files.groupBy(*fp).agg(
-        F.min_by(F.struct("source", "source_id", "member"), rank).alias("__orig"),
-        F.count(F.lit(1)).alias("__size"),
-    ).filter(F.col("__size") > 1)
-    claimed = files.join(originals, fp, "inner").select(
-        *FILE_KEY,
-        "__n",
-        F.col("__orig.source").alias("original_source"),
-        F.col("__orig.source_id").alias("original_source_id"),
-        F.col("__orig.member").alias("original_member"),
-    ).filter(
-        ~((F.col("source") == F.col("original_source"))
-          & (F.col("source_id") == F.col("original_source_id"))
-          & (F.col("member") == F.col("original_member")))
-    )
-    copy_lines = lines.join(claimed.select(*FILE_KEY), list(FILE_KEY), "left_semi").alias("c")
-    pairs = claimed.alias("p")
-    cl = copy_lines.join(
-        pairs,
-        (F.col("c.source") == F.col("p.source"))
-        & (F.col("c.source_id") == F.col("p.source_id"))
-        & (F.col("c.member") == F.col("p.member")),
-    ).select(
-        F.col("p.source").alias("source"),
-        F.col("p.source_id").alias("source_id"),
-        F.col("p.member").alias("member"),
-        "original_source",
-        "original_source_id",
-        "original_member",
-        F.col("c.line_no").alias("line_no"),
-        F.col("c.text").alias("text"),
+        F.count(F.lit(1)).alias("n_lines"),
+        F.sum(F.length("text")).alias("n_chars"),
+        *[part.alias(f"digest{i}") for i, part in enumerate(parts)],
     )
-    orig_lines = lines.select(
-        F.col("source").alias("original_source"),
-        F.col("source_id").alias("original_source_id"),
-        F.col("member").alias("original_member"),
-        "line_no",
-        F.col("text").alias("__orig_text"),
-    )
-    checked = cl.join(
-        orig_lines, ["original_source", "original_source_id", "original_member", "line_no"], "left"
-    )
-    keys = [*FILE_KEY, "original_source", "original_source_id", "original_member"]
-    confirmed = checked.groupBy(*keys).agg(
-        F.bool_and(F.coalesce(F.col("text") == F.col("__orig_text"), F.lit(False))).alias("__same")
-    )
-    return confirmed.filter("__same").select(*keys)
+
+
+def redelivered_files(lines: DataFrame) -> DataFrame:
+    """Files whose whole text equals that of a file delivered earlier, with the first such file."""
+    files = file_digests(lines)
+    equal = [c for c in files.columns if c.startswith(("n_", "digest"))]
+    place = ["received_at", *FILE_KEY]
+    first = files.groupBy(*equal).agg(F.min(F.struct(*place)).alias("original"), F.count(F.lit(1)).alias("copies"))
+    copies = files.join(first.filter("copies > 1"), equal).filter(F.struct(*place) != F.col("original"))
+    return copies.select(*FILE_KEY, *[F.col(f"original.{c}").alias(f"original_{c}") for c in FILE_KEY])
 
 
 __all__ = [
@@ -318,6 +271,7 @@ __all__ = [
     "cast_statements",
     "client_name_variants",
     "file_delimiters",
+    "file_digests",
     "file_headers",
     "late_statement_rows",
     "raw_statements",

@@ -23,7 +23,7 @@ from ledgerflow.operators import register as register_ops
 from ledgerflow.operators import reports
 from ledgerflow.operators import statements as st
 from ledgerflow.sources.archives import archive_lines, loose_lines
-from ledgerflow.sources.records import file_records
+from ledgerflow.sources.records import records_of, windowed_lines
 from ledgerflow.sources.tables import Inputs, load_inputs
 
 
@@ -92,10 +92,15 @@ class MonthEnd:
     def lines(self) -> DataFrame:
         return self.archive_lines.unionByName(self.loose_lines)
 
+    @cached_property
+    def windowed_lines(self) -> DataFrame:
+        # Read for records, for their blocks and for delimiters: unzipped once.
+        return self._keep(windowed_lines(self.lines))
+
     @cached_property
     def records(self) -> DataFrame:
         # Read twice: once for each file's header, once for its data records.
-        return self._keep(file_records(self.lines, keep=self._keep))
+        return self._keep(records_of(self.windowed_lines))
 
     @cached_property
     def delimiters(self) -> DataFrame:
@@ -103,7 +108,7 @@ class MonthEnd:
 
     @cached_property
     def headers(self) -> DataFrame:
-        return st.file_headers(self.records, self.delimiters)
+        return st.file_headers(self.records, st.file_delimiters(self.windowed_lines))
 
     @cached_property
     def raw_statements(self) -> DataFrame:

@@ -12,8 +12,9 @@ Both kinds of delivery are brought to one shape, one row per physical line::
 
 Record assembly, delimiter detection and everything after it is shared Spark
 work (``ledgerflow.sources.records``). The only Python on executors is the
-unzip below: a ZIP member cannot be split, so one task reads one archive and
-yields bounded Arrow batches.
+unzip below: a ZIP member cannot be split, so one task reads one archive. It unzips
+each member once, as a stream, and yields bounded Arrow batches, so its memory does not
+follow the members' size.
 """
 
 from __future__ import annotations
@@ -41,7 +42,7 @@ _BATCH_ROWS = 8192
 
 
 def _members(batches: Iterator[pa.RecordBatch]):
-    """Yield (archive_id, received_at, member path, decoded text) per non-directory member."""
+    """Yield (archive_id, received_at, member path, its text as a stream) per non-directory member."""
     import io
     import zipfile
 
@@ -52,10 +53,18 @@ def _members(batches: Iterator[pa.RecordBatch]):
         for i in range(batch.num_rows):
             with zipfile.ZipFile(io.BytesIO(contents[i].as_py())) as zf:
                 for info in zf.infolist():
-                    if info.is_dir():
-                        continue
-                    text = zf.read(info).decode("utf-8", errors="replace")
-                    yield ids[i], received[i], info.filename, text
+                    if not info.is_dir():
+                        with zf.open(info) as packed:
+                            yield ids[i], received[i], info.filename, io.TextIOWrapper(packed, "utf-8", "replace", newline="\n")
+
+
+def _pieces(text) -> Iterator[tuple[str, bool]]:
+    """The text between line breaks, and whether it is the empty piece after the last break."""
+    line = "\n"
+    for line in text:
+        yield line.removesuffix("\n"), False
+    if line.endswith("\n"):
+        yield "", True
 
 
 def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -79,16 +88,14 @@ def _line_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         return out
 
     for archive_id, received_at, member, text in _members(batches):
-        pieces = text.split("\n")
-        last = len(pieces)
-        for n, piece in enumerate(pieces, 1):
+        for n, (piece, trailing) in enumerate(_pieces(text), 1):
             cols["source"].append("archive")
             cols["source_id"].append(archive_id)
             cols["member"].append(member)
             cols["received_at"].append(received_at)
             cols["line_no"].append(n)
             cols["text"].append(piece)
-            cols["trailing"].append(n == last and piece == "")
+            cols["trailing"].append(trailing)
             if len(cols["text"]) >= _BATCH_ROWS:
                 yield flush()
     if cols["text"]:

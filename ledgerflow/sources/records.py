@@ -2,21 +2,22 @@
 
 A record ends at a line end outside a quoted field, so a quoted field may span
 lines. Only a quote at the start of a field opens it; a stray quote inside a plain
-field is text. Whether a line starts inside a quoted field depends on all lines
-before it, so for each line both cases are worked out: where it ends if it starts
-outside, and where if inside. Most lines leave the case as it is, some settle it
-whatever it was, and some swap it, and such steps combine in any grouping.
+field is text. Where fields start depends on the file's own delimiter, which is only
+known once the whole file is counted, and whether a line starts inside a quoted field
+depends on all lines before it. So for each line and each possible delimiter both
+cases are worked out: where the line ends if it starts outside, and where if inside.
+Most lines leave the case as it is, some settle it whatever it was, and some swap it,
+and such steps combine in any grouping.
 
 A file may be very long, so lines are cut into blocks of ``block_size``
 consecutive lines and shuffled once, by (file, block). Inside a block a window
 computes, for both possible cases before the block, each line's own case and the
-running number of record starts. A per-block
-summary (one row per block, computed from the same shuffled data) gives each
-block its true case and record offset, and a join back picks the right
-case for every line. Lines that open and close their own record (nearly all)
-are records as they are; only lines of multi-line records are grouped. The
-windowed lines feed both the summary and the join back, so they are
-materialised once (``ledgerflow.materialize.reuse``).
+running number of record starts (``windowed_lines``). A summary of one row per block,
+computed from the same shuffled data, gives each block its file's delimiter, its true
+case and its record offset, and a join back picks the right case for every line. Lines
+that open and close their own record (nearly all) are records as they are; only lines
+of multi-line records are grouped. The windowed lines feed both the summary and the
+join back, so they are materialised once (``ledgerflow.materialize.reuse``).
 """
 
 from __future__ import annotations
@@ -32,98 +33,135 @@ FILE_KEY = ("source", "source_id", "member")
 
 RECORD_COLUMNS = ("source", "source_id", "member", "received_at", "record_no", "first_line_no", "text")
 
+# The rest of a quoted field up to its closing quote.
+_CONTENT = r'[^"]*+(?:""[^"]*+)*+"'
+_REST = "^" + _CONTENT
+
+
+def count_char(text: str, char: str) -> Column:
+    """How often ``char`` occurs in the column ``text``."""
+    return F.length(text) - F.length(F.replace(F.col(text), F.lit(char), F.lit("")))
+
+
+def chosen_delimiter(commas: str, semicolons: str) -> Column:
+    """``,`` only where commas strictly outnumber semicolons over the whole file, else ``;``."""
+    return F.when(F.col(commas) > F.col(semicolons), ",").otherwise(";")
+
 
 def _clean_lines(lines: DataFrame) -> DataFrame:
     text = F.col("text")
     text = F.when(F.col("line_no") == 1, F.regexp_replace(text, "^\ufeff", "")).otherwise(text)
     text = F.when(F.col("source") == "loose", F.regexp_replace(text, "\r\\z", "")).otherwise(text)
-    return lines.filter(~F.col("trailing")).select(*FILE_KEY, "received_at", "line_no", text.alias("text"))
-
-
-# The rest of a quoted field up to its closing quote.
-_CONTENT = r'[^"]*+(?:""[^"]*+)*+"'
-_REST = "^" + _CONTENT
+    return lines.select(*FILE_KEY, "received_at", "line_no", text.alias("text"), "trailing")
 
 
-def _ends_inside(text: Column, separators: str) -> Column:
+def _ends_inside(text: Column, separator: str) -> Column:
     """1 if a line that starts outside a quoted field ends inside one, else 0."""
-    opening = f'(^|[{separators}])"'
+    opening = f'(^|{separator})"'
     return F.regexp_replace(text, opening + _CONTENT, "$1").rlike(opening).cast("int")
 
 
-def _with_case(rows: DataFrame, keys: list[str], order: str) -> DataFrame:
-    """Adds ``__case0`` and ``__case1``: whether each row starts inside a quoted field (1) if the first one starts outside, and if inside.
+def _with_case(rows: DataFrame, keys: list[str], order: str, i: int) -> DataFrame:
+    """Adds ``__out_case`` and ``__in_case``: whether each row starts inside a quoted field (1) if the first one starts outside, and if inside.
 
-    ``__from0`` and ``__from1`` are the case after a row for either case before it. The
-    last row that settles the case counts, and every swap since.
+    ``__out`` and ``__in`` are the case after a row that starts outside, and inside. The
+    last row that settles the case counts, and every swap since. All names end in ``i``,
+    the separator's number.
     """
+    out, inside = F.col(f"__out{i}"), F.col(f"__in{i}")
     w = Window.partitionBy(*keys).orderBy(order)
-    swap = ((F.col("__from0") == 1) & (F.col("__from1") == 0)).cast("int")
-    settles = F.when(F.col("__from0") == F.col("__from1"), F.struct("__from0", "__swaps"))
+    swap = ((out == 1) & (inside == 0)).cast("int")
+    settles = F.when(out == inside, F.struct(out.alias("case"), "__swaps"))
     rows = rows.withColumn("__swaps", F.sum(swap).over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
     rows = rows.withColumn("__last", F.last(settles, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)))
     swaps = F.col("__swaps") - swap
-    settled = (F.col("__last.__from0") + swaps - F.col("__last.__swaps")) % 2
+    settled = (F.col("__last.case") + swaps - F.col("__last.__swaps")) % 2
     return (
-        rows.withColumn("__case0", F.coalesce(settled, swaps % 2))
-        .withColumn("__case1", F.coalesce(settled, (swaps + 1) % 2))
+        rows.withColumn(f"__out_case{i}", F.coalesce(settled, swaps % 2))
+        .withColumn(f"__in_case{i}", F.coalesce(settled, (swaps + 1) % 2))
         .drop("__swaps", "__last")
     )
 
 
-def _after(case: str) -> Column:
-    return F.when(F.col(case) == 0, F.col("__from0")).otherwise(F.col("__from1"))
+def _after(case: str, i: int) -> Column:
+    return F.when(F.col(f"{case}{i}") == 0, F.col(f"__out{i}")).otherwise(F.col(f"__in{i}"))
 
 
-def file_records(
-    lines: DataFrame, block_size: int = 4096, separators: str = ",;", keep: Callable[[DataFrame], DataFrame] = reuse
-) -> DataFrame:
-    """One row per CSV record of every file in ``lines`` (the common line shape).
-
-    A file counts as received with the last of its lines. Fields begin after one of ``separators``. ``keep`` caches the windowed lines.
-
-    Loose files drop each line's trailing ``\\r``; archive members keep inner
-    ``\\r\\n`` breaks of multi-line records and drop only the record's final
-    ``\\r``. A byte order mark at the start of line 1 is dropped, blank records
-    are kept as ''.
-    """
-    block = ["__block"]
+def windowed_lines(lines: DataFrame, block_size: int = 4096, separators: str = ",;") -> DataFrame:
+    """Lines with their place in records, for each separator and each case before their block."""
     body = _clean_lines(lines)
     quoted = F.contains("text", F.lit('"'))
     rest = F.regexp_replace("text", _REST, "x")
-    body = body.withColumn("__from0", F.when(quoted, _ends_inside(F.col("text"), separators)).otherwise(0))
-    body = body.withColumn("__from1", F.when(quoted & F.col("text").rlike(_REST), _ends_inside(rest, separators)).otherwise(1))
+    for i, separator in enumerate(separators):
+        body = body.withColumn(f"__out{i}", F.when(quoted, _ends_inside(F.col("text"), separator)).otherwise(0))
+        body = body.withColumn(f"__in{i}", F.when(quoted & F.col("text").rlike(_REST), _ends_inside(rest, separator)).otherwise(1))
     body = body.withColumn("__block", F.floor(F.col("line_no") / F.lit(block_size)))
-    body = body.repartition(*FILE_KEY, *block)
-
-    upto = Window.partitionBy(*FILE_KEY, *block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    local = _with_case(body, [*FILE_KEY, *block], "line_no")
-    local = local.withColumn("__r0", F.sum(1 - F.col("__case0")).over(upto)).withColumn("__r1", F.sum(1 - F.col("__case1")).over(upto))
-    local = keep(local)
-
-    blocks = local.groupBy(*FILE_KEY, *block).agg(
-        F.max_by(_after("__case0"), "line_no").alias("__from0"),
-        F.max_by(_after("__case1"), "line_no").alias("__from1"),
-        F.max("__r0").alias("__s0"),
-        F.max("__r1").alias("__s1"),
+    block = [*FILE_KEY, "__block"]
+    body = body.repartition(*block)
+    upto = Window.partitionBy(*block).orderBy("line_no").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    for i in range(len(separators)):
+        body = _with_case(body, block, "line_no", i)
+        for case in ("__out", "__in"):
+            starts = F.when(F.col("trailing"), 0).otherwise(1 - F.col(f"{case}_case{i}"))
+            body = body.withColumn(f"{case}_records{i}", F.sum(starts).over(upto))
+    return body
+
+
+def _blocks(windowed: DataFrame, separators: str) -> DataFrame:
+    """Per block: its file's separator, whether it starts inside a quoted field, and the records before it."""
+    numbers = range(len(separators))
+    blocks = windowed.groupBy(*FILE_KEY, "__block").agg(
         F.max("received_at").alias("__received"),
+        F.sum(count_char("text", ",")).alias("__commas"),
+        F.sum(count_char("text", ";")).alias("__semicolons"),
+        *[F.max_by(_after(f"{case}_case", i), "line_no").alias(f"{case}{i}") for i in numbers for case in ("__out", "__in")],
+        *[F.max(f"{case}_records{i}").alias(f"{case}_records{i}") for i in numbers for case in ("__out", "__in")],
     )
-    before = Window.partitionBy(*FILE_KEY).orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
-    blocks = _with_case(blocks, list(FILE_KEY), "__block").withColumnRenamed("__case0", "__start")
-    blocks = blocks.withColumn("__sc", F.when(F.col("__start") == 0, F.col("__s0")).otherwise(F.col("__s1")))
-    blocks = blocks.select(
+    file = Window.partitionBy(*FILE_KEY)
+    for column, total in (("__commas", F.sum), ("__semicolons", F.sum), ("__received", F.max)):
+        blocks = blocks.withColumn(column, total(column).over(file))
+    for i in numbers:
+        blocks = _with_case(blocks, list(FILE_KEY), "__block", i)
+    own = F.lit(separators)
+    if len(separators) > 1:
+        own = chosen_delimiter("__commas", "__semicolons")
+    blocks = blocks.withColumn("__separator", own)
+    records = _of_own(separators, lambda i: F.when(F.col(f"__out_case{i}") == 0, F.col(f"__out_records{i}")).otherwise(F.col(f"__in_records{i}")))
+    before = file.orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
+    return blocks.select(
         *FILE_KEY,
-        *block,
-        "__start",
-        F.coalesce(F.sum("__sc").over(before), F.lit(0)).alias("__roff"),
-        F.max("__received").over(Window.partitionBy(*FILE_KEY)).alias("__received"),
+        "__block",
+        "__separator",
+        _of_own(separators, lambda i: F.col(f"__out_case{i}")).alias("__start"),
+        F.coalesce(F.sum(records).over(before), F.lit(0)).alias("__offset"),
+        "__received",
     )
 
-    j = local.join(blocks, [*FILE_KEY, *block], "inner")
+
+def _of_own(separators: str, value: Callable[[int], Column]) -> Column:
+    """``value`` of the file's own separator."""
+    return F.coalesce(*[F.when(F.col("__separator") == s, value(i)) for i, s in enumerate(separators)])
+
+
+def records_of(windowed: DataFrame, separators: str = ",;") -> DataFrame:
+    """One row per CSV record of every file in ``windowed``, which ``windowed_lines`` gave for the same ``separators``.
+
+    A file counts as received with the last of its lines.
+
+    Loose files drop each line's trailing ``\\r``; archive members keep inner
+    ``\\r\\n`` breaks of multi-line records and drop only the record's final
+    ``\\r``. A byte order mark at the start of line 1 is dropped, blank records
+    are kept as ''.
+    """
+    j = windowed.join(_blocks(windowed, separators), [*FILE_KEY, "__block"], "inner").where(~F.col("trailing"))
     outside = F.col("__start") == 0
-    starts = F.when(outside, F.col("__case0")).otherwise(F.col("__case1")) == 0
-    closes = F.when(outside, _after("__case0")).otherwise(_after("__case1")) == 0
-    record_no = F.col("__roff") + F.when(outside, F.col("__r0")).otherwise(F.col("__r1"))
+
+    def by_start(value: Callable[[str, int], Column]) -> Column:
+        return _of_own(separators, lambda i: F.when(outside, value("__out", i)).otherwise(value("__in", i)))
+
+    starts = by_start(lambda case, i: F.col(f"{case}_case{i}")) == 0
+    closes = by_start(lambda case, i: _after(f"{case}_case", i)) == 0
+    record_no = F.col("__offset") + by_start(lambda case, i: F.col(f"{case}_records{i}"))
     j = j.select(
         *FILE_KEY,
         F.col("__received").alias("received_at"),
@@ -152,3 +190,14 @@ def file_records(
         F.col("first_line_no").cast("int").alias("first_line_no"),
         text.alias("text"),
     )
+
+
+def file_records(
+    lines: DataFrame, block_size: int = 4096, separators: str = ",;", keep: Callable[[DataFrame], DataFrame] = reuse
+) -> DataFrame:
+    """One row per CSV record of every file in ``lines`` (the common line shape).
+
+    Fields begin after the file's own delimiter: the one of ``separators``, or what its
+    counts of commas and semicolons say. ``keep`` caches the windowed lines.
+    """
+    return records_of(keep(windowed_lines(lines, block_size, separators)), separators)
