@@ -42,6 +42,6 @@ SELECT
     field,
     value,
     'Register Validation Row ' || CAST(row_no AS VARCHAR) || ': Invalid ' || field || ' '
-        || coalesce('''' || value || '''', 'null') AS message
+        || '''' || coalesce(value, 'null') || '''' AS message
 FROM checks
 WHERE NOT ok

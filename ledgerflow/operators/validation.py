@@ -64,15 +64,14 @@ def register_checks(raw: DataFrame) -> list[tuple[str, Column]]:
 
 
 def _message(label: str, row_key: Column, field: Column, value: Column) -> Column:
-    """``{label} Row {row_key}: Invalid {field} '{value}'``; a missing value shows as null."""
-    shown = F.coalesce(F.concat(F.lit("'"), value, F.lit("'")), F.lit("null"))
-    return F.concat(F.lit(f"{label} Row "), row_key, F.lit(": Invalid "), field, F.lit(" "), shown)
+    """``{label} Row {row_key}: Invalid {field} '{value}'``; a missing value shows as ``'null'``."""
+    return F.concat(F.lit(f"{label} Row "), row_key, F.lit(": Invalid "), field, F.lit(" '"), F.coalesce(value, F.lit("null")), F.lit("'"))
 
 
 def validation_errors(
-    df: DataFrame, label: str, row_key: Column, checks: Sequence[tuple[str, Column]]
+    df: DataFrame, label: str, row_key: Column, checks: Sequence[tuple[str, Column]], extra: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per failed (row, field): label, row_key, field, raw value, message.
+    """One row per failed (row, field): the ``extra`` columns, label, row_key, field, raw value, message.
 
     Only checks whose field is a column of ``df`` run, so one rule set serves
     tables with and without optional columns.
@@ -84,8 +83,9 @@ def validation_errors(
             for f, ok in present
         ]
     )
-    exploded = df.select(row_key.alias("row_key"), F.explode(F.array_compact(failures)).alias("e"))
+    exploded = df.select(*extra, row_key.alias("row_key"), F.explode(F.array_compact(failures)).alias("e"))
     return exploded.select(
+        *extra,
         F.lit(label).alias("label"),
         "row_key",
         F.col("e.field").alias("field"),
@@ -111,10 +111,10 @@ def register_row_key() -> Column:
     return F.col("row_no").cast("string")
 
 
-def statement_validation_errors(raw_statements: DataFrame, currency_codes: DataFrame) -> DataFrame:
+def statement_validation_errors(raw_statements: DataFrame, currency_codes: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
     """Every failed field check of the consolidated statements (raw text)."""
     df = _known_currency(raw_statements, currency_codes)
-    return validation_errors(df, STATEMENTS_LABEL, statement_row_key(), statement_checks(df))
+    return validation_errors(df, STATEMENTS_LABEL, statement_row_key(), statement_checks(df), extra)
 
 
 def register_validation_errors(register_entries: DataFrame, currency_codes: DataFrame) -> DataFrame:

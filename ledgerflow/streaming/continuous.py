@@ -7,7 +7,9 @@ inputs as Parquet file streams and handles every micro-batch with
 * **Ingest** writes the batch's rows into a partition named after the batch
   id, overwriting that partition only. A batch replayed after a stop (its id
   was not committed to the checkpoint) therefore replaces its own rows, so
-  restarts neither lose nor repeat rows.
+  restarts neither lose nor repeat rows. The lines of a loose file may arrive in
+  several batches. Each batch keeps its lines, and one that brings more lines of a
+  file builds that whole file again; its rows from earlier batches no longer count.
 * **Refresh** keeps the reconciliation and Report 1 current. Statement rows
   and register rows are stored by *group bucket*, a hash of (client, bank,
   currency), which is the unit in which the fee carry and the credit match
@@ -23,7 +25,7 @@ and every write of a batch is an idempotent partition overwrite.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +43,8 @@ from ledgerflow.sources.tables import Inputs, tariff_table
 
 GROUP_BUCKETS = 16
 
+SOURCE_KEY = ("source", "source_id")
+
 ARCHIVE_COLUMNS = ("archive_id", "archive_name", "received_at", "content")
 LINE_COLUMNS = ("file_id", "member_name", "line_no", "received_at", "text")
 REGISTER_COLUMNS = (
@@ -97,10 +101,39 @@ def _read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The table at ``path``; an empty frame of ``schema`` when nothing was written there yet."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as error:
+        # A write without rows leaves a folder without any file to take a schema from.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return spark.createDataFrame([], schema)
 
 
+def _earlier_lines(lines: DataFrame, batch_id: int, out: StreamTables) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Lines that earlier batches brought of the files in ``lines``, those files' ids, and the batches.
+
+    Keeps this batch's lines for later ones. Only batches that hold a line of one of
+    these files are read, which are none unless a file arrived in pieces.
+    """
+    spark = lines.sparkSession
+    bid = F.lit(batch_id).cast("bigint").alias("batch_id")
+    _overwrite(lines.select(*LINE_COLUMNS, bid), out.lines, ["batch_id"])
+    _overwrite(lines.select("file_id", bid).distinct(), out.line_files, ["batch_id"])
+    seen = _read_or_empty(spark, out.line_files, "file_id bigint, batch_id bigint")
+    again = seen.filter(F.col("batch_id") < batch_id).join(lines.select("file_id").distinct(), "file_id", "left_semi")
+    batches = [row[0] for row in again.select("batch_id").distinct().collect()]
+    kept = _read_or_empty(spark, out.lines, lines.withColumn("batch_id", bid).schema).filter(F.col("batch_id").isin(batches))
+    files = again.select("file_id").distinct()
+    return kept.join(files, "file_id", "left_semi").select(*LINE_COLUMNS), files, batches
+
+
+def _in_force(rows: DataFrame, out: StreamTables) -> DataFrame:
+    """``rows`` of statement files less those of batches after which their file was built again."""
+    rebuilt = _read_or_empty(rows.sparkSession, out.rebuilt_files, "source string, source_id bigint, batch_id bigint")
+    last = rebuilt.groupBy("source", "source_id").agg(F.max("batch_id").alias("__rebuilt"))
+    current = F.col("__rebuilt").isNull() | (F.col("batch_id") >= F.col("__rebuilt"))
+    return rows.join(last, ["source", "source_id"], "left").filter(current).drop("__rebuilt")
+
+
 def _arrivals(spark: SparkSession, src: StreamSources, statements: bool, register: bool) -> DataFrame:
     """One stream of all arriving rows, tagged by ``kind``, as a union of file streams."""
     parts = []
@@ -135,25 +168,35 @@ def _batch_inputs(batch: DataFrame, src: StreamSources) -> Inputs:
 
 
 def _ingest(batch: DataFrame, batch_id: int, src: StreamSources, out: StreamTables) -> tuple[DataFrame, DataFrame]:
-    """Write this batch's statements, register rows and their errors; return the new rows."""
+    """Write this batch's statements, register rows and their errors.
+
+    Returns the statement rows that are new or no longer count, and the new register rows.
+    """
     inputs = _batch_inputs(batch, src)
+    earlier, files, batches = _earlier_lines(inputs.lines, batch_id, out)
+    inputs = replace(inputs, lines=inputs.lines.unionByName(earlier))
     m = MonthEnd(batch.sparkSession, None, inputs=inputs)
     try:
-        return _write_batch(m, batch_id, inputs, out)
+        new_s, new_r = _write_batch(m, batch_id, inputs, out)
     finally:
         m.release()
+    rebuilt = files.select(F.lit("loose").alias("source"), F.col("file_id").alias("source_id"), F.lit(batch_id).cast("bigint").alias("batch_id"))
+    old = batch.sparkSession.read.parquet(out.statements) if batches else new_s
+    old = old.filter(F.col("batch_id").isin(batches)).join(rebuilt.select("source", "source_id"), ["source", "source_id"], "left_semi")
+    _overwrite(rebuilt, out.rebuilt_files, ["batch_id"])
+    return new_s.unionByName(old), new_r
 
 
 def _write_batch(m: MonthEnd, batch_id: int, inputs: Inputs, out: StreamTables) -> tuple[DataFrame, DataFrame]:
     bid = F.lit(batch_id).cast("bigint").alias("batch_id")
-    statements = m.statements.select(
-        *STATEMENT_COLUMNS, _group_bucket(F.col("client_name"), F.col("provider_name"), F.col("currency")).alias("group_bucket"), bid)
+    statements = m.statements_with_source.select(
+        *SOURCE_KEY, *STATEMENT_COLUMNS, _group_bucket(F.col("client_name"), F.col("provider_name"), F.col("currency")).alias("group_bucket"), bid)
     typed = m.typed_register.select(
         *TYPED_REGISTER_COLUMNS,
         _group_bucket(strip_account_suffix("account_name"), F.col("provider_name"), F.col("currency")).alias("group_bucket"),
         bid,
     )
-    s_err = validation.statement_validation_errors(m.raw_statements, inputs.currency_codes).withColumn("batch_id", bid)
+    s_err = validation.statement_validation_errors(m.raw_statements, inputs.currency_codes, SOURCE_KEY).withColumn("batch_id", bid)
     r_err = validation.register_validation_errors(inputs.register, inputs.currency_codes).withColumn("batch_id", bid)
     _overwrite(statements, out.statements, ["group_bucket", "batch_id"])
     _overwrite(s_err, out.statement_validation_errors, ["batch_id"])
@@ -171,7 +214,7 @@ def _refresh(spark: SparkSession, batch_id: int, new_s: DataFrame, new_r: DataFr
     buckets = [r[0] for r in new_s.select("group_bucket").union(new_r.select("group_bucket")).distinct().collect()]
     if not buckets:
         return
-    statements = _read_or_empty(spark, out.statements, new_s.schema).filter(F.col("group_bucket").isin(buckets))
+    statements = _in_force(_read_or_empty(spark, out.statements, new_s.schema), out).filter(F.col("group_bucket").isin(buckets))
     register = _read_or_empty(spark, out.register, new_r.schema).filter(F.col("group_bucket").isin(buckets))
     credits = reconcile.bank_credits(statements.select(*STATEMENT_COLUMNS))
     full = reconcile.register_fullness(credits, register.select(*TYPED_REGISTER_COLUMNS)).withColumn(
@@ -262,7 +305,11 @@ def start_month_end_refresh(spark: SparkSession, src: StreamSources, out: Stream
 
 
 def statements_table(spark: SparkSession, out: StreamTables) -> DataFrame:
-    return spark.read.parquet(out.statements).select(*STATEMENT_COLUMNS)
+    return _in_force(spark.read.parquet(out.statements), out).select(*STATEMENT_COLUMNS)
+
+
+def statement_errors_table(spark: SparkSession, out: StreamTables) -> DataFrame:
+    return _in_force(spark.read.parquet(out.statement_validation_errors), out).drop(*SOURCE_KEY, "batch_id")
 
 
 def register_table(spark: SparkSession, out: StreamTables) -> DataFrame:
@@ -285,6 +332,7 @@ __all__ = [
     "start_month_end_refresh",
     "start_register_ingest",
     "start_statement_ingest",
+    "statement_errors_table",
     "statements_table",
     "turnover_table",
 ]

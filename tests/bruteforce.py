@@ -382,8 +382,8 @@ def statement_errors(statements: list[dict], codes: set) -> list[tuple]:
                 bad.append(f)
         for f in bad:
             v = raw[f]
-            shown = f"'{v}'" if v is not None else "null"
-            out.append((label, key, f, v, f"{label} Row {key}: Invalid {f} {shown}"))
+            shown = "null" if v is None else v
+            out.append((label, key, f, v, f"{label} Row {key}: Invalid {f} '{shown}'"))
     return out
 
 

@@ -1,8 +1,8 @@
 """Streams over inputs that arrive in pieces, with a stop and restart in between.
 
 The inputs of the smallest folder and of the odd folder are cut into many Parquet files (whole
-archives and whole loose files per piece, register entries in row ranges) and
-delivered to landing folders in two waves; a stream runs to completion after
+archives per piece, register entries in row ranges, and loose files either whole or with their
+lines dealt over all pieces) and delivered to landing folders in two waves; a stream runs to completion after
 each wave with the same checkpoint. The final tables must equal the batch jobs.
 """
 
@@ -30,14 +30,16 @@ def _pieces(table, key, n):
         yield table.filter(pc.is_in(table.column(key), value_set=pa.array(chosen, table.schema.field(key).type)))
 
 
-def _land(folder, landing, wave):
+def _land(folder, landing, wave, split_files):
     archives = pq.read_table(f"{folder}/statement_archives.parquet")
     lines = pq.read_table(f"{folder}/statement_lines.parquet")
     register = pq.read_table(f"{folder}/register_entries.parquet")
+    if split_files:
+        lines = lines.append_column("__part", pc.bit_wise_and(lines.column("line_no"), 3))
     register = register.append_column("__part", pc.divide(register.column("row_no"), 200))
     for name, tbl, key, n in (
         ("archives", archives, "archive_id", 4),
-        ("lines", lines, "file_id", 6),
+        ("lines", lines, "__part" if split_files else "file_id", 4 if split_files else 6),
         ("register", register, "__part", 7),
     ):
         os.makedirs(f"{landing}/{name}", exist_ok=True)
@@ -49,14 +51,15 @@ def _land(folder, landing, wave):
             pq.write_table(piece, f"{landing}/{name}/part-{i:03d}.parquet")
 
 
-@pytest.fixture(scope="module", params=["sf001", "odd"])
+@pytest.fixture(scope="module", params=["sf001", "sf001 in scattered lines", "odd"])
 def streamed(request, spark):
-    folder = request.getfixturevalue(request.param)
+    name, *split_files = request.param.split(" ", 1)
+    folder = request.getfixturevalue(name)
     landing = tempfile.mkdtemp(prefix="run-")
     m = MonthEnd(spark, folder)
     out = c.StreamTables(os.path.join(landing, "out"))
     for wave in (0, 1):
-        _land(folder, landing, wave)
+        _land(folder, landing, wave, split_files)
         src = c.StreamSources(
             archives=f"{landing}/archives",
             lines=f"{landing}/lines",
@@ -102,7 +105,7 @@ def test_streamed_errors_equal_batch(streamed, spark):
 
     m, out = streamed
     cols = ["label", "row_key", "field", "value", "message"]
-    s_err = spark.read.parquet(out.statement_validation_errors)
+    s_err = c.statement_errors_table(spark, out)
     r_err = spark.read.parquet(out.register_validation_errors)
     assert _multiset(s_err, cols) == _multiset(
         validation.statement_validation_errors(m.raw_statements, m.inputs.currency_codes), cols)
