@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerflow.llm import exact_dedup, html_text, language, mixing, packing, quality, simhash, substrings, token_files, urls
+from ledgerflow.llm import exact_dedup, html_text, language, mixing, ngram_join, packing, quality, simhash, substrings, token_files, urls, whitening
 from ledgerflow.llm.common import new_folder
 from ledgerflow.llm.tokens import tokenizer_json
 
@@ -87,3 +87,14 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality counts and verdict of every document."""
     return quality.judge_quality(_table(spark, folder, "documents")).drop("row_key")
+
+
+def ngram_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share at least 90% of their three-word n-grams."""
+    return ngram_join.ngram_groups(_table(spark, folder, "documents"), words=3, percent=90).drop("row_key")
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The first eight whitened components of every vector."""
+    found = whitening.whiten(_table(spark, folder, "embeddings"), components=8)
+    return found.withColumn("deviation", F.col("deviation").cast("long"))
