@@ -64,23 +64,36 @@ def _take(pieces: list[Piece], size: int) -> list[Piece]:
     return taken
 
 
-def pack(sizes: list[int], window: int = WINDOW) -> list[list[Piece]]:
-    """Sequences of at most ``window`` ids that hold every id of all documents once."""
-    full = [[(i, at, window)] for i, size in enumerate(sizes) for at in range(0, size - window + 1, window)]
-    rest = sorted(((i, size - size % window, size % window) for i, size in enumerate(sizes) if size % window), key=lambda p: p[2])
+def fill(pieces: list[Piece], window: int = WINDOW) -> tuple[list[list[Piece]], list[Piece]]:
+    """Sequences of exactly ``window`` ids, and pieces with the few ids that are left over."""
+    full = [[(i, start + at, window)] for i, start, length in pieces for at in range(0, length - window + 1, window)]
+    rest = [(i, start + length - length % window, length % window) for i, start, length in pieces if length % window]
+    rest.sort(key=lambda p: p[2])
     windows, excess = divmod(sum(p[2] for p in rest), window)
     # The excess comes from the longest pieces, where cuts matter least.
-    extra = [_take(rest, 1 << bit) for bit in reversed(range(excess.bit_length())) if excess >> bit & 1]
+    left = _take(rest, excess)
     if not windows:
-        return full + extra
+        return full, left
     dealt = [[rest[i] for i in items] for items in difference([p[2] for p in rest], windows)]
     spare: list[Piece] = []
-    for pieces in dealt:
-        pieces.sort(key=lambda p: p[2])
-        spare += _take(pieces, max(0, sum(p[2] for p in pieces) - window))
-    for pieces in dealt:
-        pieces += _take(spare, window - sum(p[2] for p in pieces))
-    return full + dealt + extra
+    for held in dealt:
+        held.sort(key=lambda p: p[2])
+        spare += _take(held, max(0, sum(p[2] for p in held) - window))
+    for held in dealt:
+        held += _take(spare, window - sum(p[2] for p in held))
+    return full + dealt, left
+
+
+def close(left: list[Piece]) -> list[list[Piece]]:
+    """Sequences for the last ids, whose lengths are falling powers of two."""
+    ids = sum(p[2] for p in left)
+    return [_take(left, 1 << bit) for bit in reversed(range(ids.bit_length())) if ids >> bit & 1]
+
+
+def pack(sizes: list[int], window: int = WINDOW) -> list[list[Piece]]:
+    """Sequences of at most ``window`` ids that hold every id of all documents once."""
+    sequences, left = fill([(i, 0, size) for i, size in enumerate(sizes)], window)
+    return sequences + close(left)
 
 
 def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, window: int = WINDOW) -> DataFrame:
@@ -90,40 +103,47 @@ def pack_documents(documents: DataFrame, tokenizer: str, end_id: int = 1, window
     and a null or empty text has that id alone. Returns a row per piece of a document:
     ``doc_id``, ``start`` and ``length`` (in the document's ids), ``doc_tokens``,
     ``sequence_id``, ``offset`` (in the sequence) and ``ids`` (little-endian unsigned
-    32-bit). Repeated rows and rows with null ids are packed like others. Other columns
-    are ignored; an empty table gives no rows. Each task packs what it reads: nothing is
+    32-bit). Only the last sequences of a task are shorter than ``window``. Very long texts are
+    cut into many pieces. Repeated rows and rows with null ids are packed like others. Other
+    columns are ignored; an empty table gives no rows. Each task packs what it reads: nothing is
     shuffled, and a task that runs again yields whole sequences again.
     """
     shared = documents.sparkSession.sparkContext.broadcast(tokenizer)
 
-    def sequences(doc_ids: list, ids: list[np.ndarray], first: int) -> tuple[pa.RecordBatch, int]:
-        packed = pack([len(x) for x in ids], window)
+    def rows_of(sequences: list[list[Piece]], documents: dict[int, tuple], first: int) -> pa.RecordBatch:
         rows = []
-        for sequence, pieces in enumerate(packed, first):
+        for sequence, held in enumerate(sequences, first):
             offset = 0
-            for number, start, length in pieces:
-                rows.append((doc_ids[number], start, length, len(ids[number]), sequence, offset, ids[number][start : start + length].tobytes()))
+            for number, start, length in held:
+                doc_id, ids = documents[number]
+                rows.append((doc_id, start, length, len(ids), sequence, offset, ids[start : start + length].tobytes()))
                 offset += length
         names = ["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"]
         types = [id_type, *[pa.int64()] * 5, pa.binary()]
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names), first + len(packed)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nonlocal id_type
-        following = TaskContext.get().partitionId() << 36
-        doc_ids, ids, waiting = [], [], 0
+        following, numbers = TaskContext.get().partitionId() << 36, count()
+        documents: dict[int, tuple] = {}
+        pieces, waiting = [], 0
         for batch in slices(batches):
             id_type = batch.schema.field("doc_id").type
-            for doc_id, coded in zip(batch.column("doc_id").to_pylist(), encoder(shared.value).encode(batch.column("text"), end_id)):
-                doc_ids.append(doc_id)
-                ids.append(coded)
-                waiting += len(coded)
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder(shared.value).encode(batch.column("text"), end_id)):
+                number = next(numbers)
+                documents[number] = doc_id, ids
+                pieces.append((number, 0, len(ids)))
+                waiting += len(ids)
                 if waiting >= TOGETHER:
-                    result, following = sequences(doc_ids, ids, following)
-                    yield result
-                    doc_ids, ids, waiting = [], [], 0
-        if ids:
-            yield sequences(doc_ids, ids, following)[0]
+                    sequences, pieces = fill(pieces, window)
+                    yield rows_of(sequences, documents, following)
+                    following += len(sequences)
+                    # What is left over goes into the next sequences.
+                    documents = {number: documents[number] for number, _, _ in pieces}
+                    waiting = sum(p[2] for p in pieces)
+        if pieces:
+            sequences, left = fill(pieces, window)
+            yield rows_of(sequences + close(left), documents, following)
 
     id_type = pa.int64()
     rows = identified(documents).select("doc_id", "text")

@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 #: White space, by the Unicode property of that name, and a letter before an ASCII sign. (U+0130 ends in a mark once in lower case.)
 _SPACE = r"[\t-\r \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]+"
 _WORD_END = r"([^\PL\x{130}])([!-/:-@\[-`{-~])"
-#: Chunks remembered by each Python worker.
-REMEMBERED = 300_000
+#: New chunks after which a Python worker forgets those it has not met since the last time.
+REMEMBERED = 150_000
 
 
 def tokenizer_json(name: str, folder: str | None = None) -> str:
@@ -38,6 +38,7 @@ class Encoder:
         self._added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         self.size = self._tokenizer.get_vocab_size(with_added_tokens=True)
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int) -> list[np.ndarray]:
         """Ids (unsigned 32-bit) of each text with ``end_id`` after them; a null text is an empty one."""
@@ -72,9 +73,11 @@ class Encoder:
 
     def _ids(self, chunks: list[str]) -> list[bytes]:
         if len(self._known) > REMEMBERED:
-            self._known.clear()
-        known = self._known
+            self._known, self._older = {}, self._known
+        known, older = self._known, self._older
         found = list(map(known.get, chunks))
+        for i in [i for i, ids in enumerate(found) if ids is None and chunks[i] in older]:
+            found[i] = known[chunks[i]] = older[chunks[i]]
         new = [i for i, ids in enumerate(found) if ids is None]
         for i, coded in zip(new, self._tokenizer.encode_batch_fast([chunks[i] for i in new], add_special_tokens=False)):
             found[i] = known[chunks[i]] = np.array(coded.ids, "<u4").tobytes()

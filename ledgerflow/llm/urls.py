@@ -7,7 +7,10 @@ too, unless a rule allows them by name.
 
 from __future__ import annotations
 
+import re
+from html import unescape
 from typing import NamedTuple
+from urllib.parse import urljoin
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +19,36 @@ from ledgerflow.llm.common import cut
 from ledgerflow.llm.components import connected_components
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
-_CANONICAL = r"""(?i)<link\b(?=[^>]*\brel\s*=\s*["']?canonical\b)[^>]*\bhref\s*=\s*["']?([^"'\s>]+)"""
-_REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv\s*=\s*["']?refresh\b)[^>]*\burl\s*=\s*["']?([^"'\s>]+)"""
+#: Comments and elements whose content is text, and the tags that can name another address of the page.
+_TAG = re.compile(r"""(?is)<!--.*?(?:-->|\Z)|<(script|style|template|textarea|title)\b.*?(?:</\1\s*>|\Z)|<(link|meta|base)\b((?:[^>"']|"[^"]*"|'[^']*')*)>""")
+_ATTRIBUTE = re.compile(r"""(?s)([^\s"'>/=]+)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""")
+_REFRESH = re.compile(r"""(?i)\burl\s*=\s*["']?\s*([^"']+)""")
+
+
+def link_targets(html: str | None, url: str | None) -> list[str]:
+    """Where a page's canonical links and redirects lead, as whole URLs."""
+    if not html or not url or "://" not in url:
+        return []
+    base, found = url, []
+    for tag in _TAG.finditer(html):
+        kind = (tag[2] or "").lower()
+        held = {name.lower(): unescape(a or b or c) for name, a, b, c in _ATTRIBUTE.findall(tag[3] or "")}
+        refresh = kind == "meta" and held.get("http-equiv", "").strip().lower() == "refresh" and _REFRESH.search(held.get("content", ""))
+        if kind == "base" and base is url and "href" in held:
+            base = _joined(url, held["href"]) or url
+        elif kind == "link" and "canonical" in held.get("rel", "").lower().split():
+            found.append(held.get("href", ""))
+        elif refresh:
+            found.append(refresh[1])
+    return [target for link in found if link.strip() and (target := _joined(base, link))]
+
+
+def _joined(base: str, link: str) -> str | None:
+    """The URL a link leads to; None for one that is not well formed."""
+    try:
+        return urljoin(base, link.strip())
+    except ValueError:
+        return None
 
 
 class Rule(NamedTuple):
@@ -46,19 +77,6 @@ def address(url: Column) -> Column:
     return F.when(url.contains("://"), F.concat(host, path, F.when(query != "", F.concat(F.lit("?"), query)).otherwise("")))
 
 
-def resolved(link: Column, url: Column) -> Column:
-    """The URL that a link on a page leads to; null for an empty one."""
-    scheme, site = F.regexp_extract(url, "^([^:/?#]*):", 1), F.regexp_extract(url, "^(.*?://[^/?#]*)", 1)
-    folder = F.regexp_extract(url, "^(.*?://[^/?#]*(?:[^?#]*/)?)", 1)
-    return (
-        F.when(link == "", None)
-        .when(link.contains("://"), link)
-        .when(link.startswith("//"), F.concat(scheme, F.lit(":"), link))
-        .when(link.startswith("/"), F.concat(site, link))
-        .otherwise(F.concat(F.when(folder.endswith(site), F.concat(site, F.lit("/"))).otherwise(folder), link))
-    )
-
-
 def rule_for(host: Column, path: Column, rules: list[Rule]) -> Column:
     """The longest rule that fits, as a struct of ``rule`` and ``verdict``; null if none does. Of two equal ones, allow wins."""
     ordered = sorted(rules, key=lambda r: (-len(r.host + r.path), r.verdict))
@@ -76,16 +94,20 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     ``host``, ``path``, ``rule`` (the longest that fits, or null) and ``verdict``, ``allow``
     or ``block``. A page that no rule names is blocked if one of its aliases is blocked by
     a rule. Aliases share an address, or redirects and canonical links join them over
-    any number of steps; the target of a link is one even if it has no row. A null URL, or one without ``://``, has no host and no aliases
-    and is allowed. Other columns are ignored; an empty table gives no rows.
+    any number of steps; the target of a link is one even if it has no row. Links in comments
+    and scripts do not count. A null URL, or one without ``://``, has no host and no aliases
+    and is allowed; a null html has no links. Very long pages are searched whole, and repeated
+    rows each get their verdict. Other columns are ignored; an empty table gives no rows.
     """
-    url, html = F.col("url"), F.coalesce("html", F.lit(""))
-    links = F.array(*(resolved(F.regexp_extract(html, pattern, 1), url) for pattern in (_CANONICAL, _REFRESH)))
+    url = F.col("url")
+    # Only pages that seem to hold such a link are taken apart.
+    linking = F.when(F.col("html").rlike("(?i)canonical|refresh"), F.col("html"))
+    links = F.udf(link_targets, "array<string>", useArrow=True)(linking, url)
     judged = cut(
         pages.select(
             "page_id", host_of(url).alias("host"), path_of(url).alias("path"), address(url).alias("address"),
             F.transform(
-                F.filter(links, lambda link: link.isNotNull()),
+                links,
                 lambda link: F.struct(address(link).alias("address"), host_of(link).alias("host"), path_of(link).alias("path")),
             ).alias("links"),
         )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import string
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -76,12 +77,37 @@ def test_differencing_levels_windows():
     assert [len(items) for items in packing.difference([5], 3)] == [1, 0, 0]
 
 
+def documents_of(pieces) -> Counter:
+    """How often each document comes with which ids; pieces of repeated rows belong together by their order."""
+    found, parts = Counter(), defaultdict(list)
+    for r in sorted(pieces, key=lambda r: (r["sequence_id"], r["offset"])):
+        parts[str(r["doc_id"]), r["doc_tokens"], r["start"]].append(r)
+    for (doc_id, tokens, start), first in parts.items():
+        for r in first if start == 0 else []:
+            ids = b""
+            while len(ids) < 4 * tokens:
+                same = parts[doc_id, tokens, len(ids) // 4]
+                ids += (r if not ids else same[0])["ids"]
+            found[doc_id, tuple(np.frombuffer(ids, "<u4").tolist())] += 1
+    return found
+
+
+def test_short_sequences_come_at_the_end_of_a_task_only(spark, monkeypatch):
+    monkeypatch.setattr(packing, "TOGETHER", 5000)
+    texts = [(i, "word " * draw) for i, draw in enumerate(random.Random(7).choices(range(1, 900), k=150))]
+    pieces = packing.pack_documents(spark.createDataFrame(texts, "doc_id long, text string").coalesce(1), tokenizer_json(TOKENIZERS[1]))
+    lengths = [r["length"] for r in packing.packed_sequences(pieces).orderBy("sequence_id").collect()]
+    short = [n for n in lengths if n < 2048]
+    assert lengths[: -len(short)] == [2048] * (len(lengths) - len(short)) and short == sorted(set(short), reverse=True)
+
+
 def test_packed_documents(odd_documents):
     rows = odd_documents.collect()
     pieces = packing.pack_documents(odd_documents, tokenizer_json(TOKENIZERS[1]))
     assert pieces.agg({"length": "sum"}).first()[0] == sum(map(len, plain_ids(TOKENIZERS[1], [r["text"] for r in rows], 1)))
     sequences = packing.packed_sequences(pieces).collect()
     assert all(len(r["ids"]) == 4 * r["length"] for r in sequences)
+    assert documents_of(pieces.collect()) == Counter(zip(map(str, (r["doc_id"] for r in rows)), map(tuple, plain_ids(TOKENIZERS[1], [r["text"] for r in rows], 1))))
     assert packing.pack_documents(odd_documents.where("false"), tokenizer_json(TOKENIZERS[1])).count() == 0
 
 
