@@ -11,6 +11,8 @@ not pile up in one shuffle partition.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -135,9 +137,10 @@ def _spread_nulls(df: DataFrame, keys: list[str], salt: Column) -> Column:
     return F.when(any_null, salt).otherwise(F.lit(0).cast("bigint"))
 
 
-def register_match_keys(typed: DataFrame) -> DataFrame:
-    """Register rows with the five match keys; rows with a NULL key can never match."""
+def register_match_keys(typed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Register rows with the five match keys and the ``extra`` columns; rows with a NULL key can never match."""
     return typed.select(
+        *extra,
         F.col("row_no").alias("register_row_no"),
         strip_account_suffix("account_name").alias("__client"),
         F.col("provider_name").alias("__provider"),
@@ -171,6 +174,12 @@ def _with_credit_salt(credits: DataFrame) -> DataFrame:
     return credits.withColumn("__salt", _spread_nulls(credits, keys, _credit_salt()))
 
 
+def matched_credits(credits: DataFrame, typed: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Each pair of a bank credit and a matching register entry; ``extra`` names further columns of the entry."""
+    c, r = _with_credit_salt(credits), register_match_keys(typed, extra)
+    return c.join(r, _match_condition(c, r))
+
+
 def register_fullness(credits: DataFrame, typed: DataFrame, keep_credit: bool = False) -> DataFrame:
     """Each bank credit with its matching register entries, or one unmatched row.
 

@@ -60,35 +60,50 @@ BASE_COLUMNS = (
 def attach_bank_commission(typed: DataFrame, audit: DataFrame) -> DataFrame:
     """Every register entry with each audit row booked under its transaction id.
 
-    Audit rows without a register id are dropped before the join (they can
+    """
+    return attach_by_transaction(
+        typed,
+        audit.select(
+            "transaction_id_register",
+            F.col("member").alias("credit_member"),
+            F.col("record_no").alias("credit_record_no"),
+            F.col("register_row_no").alias("audit_register_row_no"),
+            "commission_banks",
+        ),
+    )
+
+
+def attach_by_transaction(entries: DataFrame, credits: DataFrame, also: Column | None = None) -> DataFrame:
+    """Every register entry with each of ``credits`` booked under its transaction id, where ``also`` holds too.
+
+    Credits without a register id are dropped before the join (they can
     never match), and register entries without an id get a per-row salt so
     they do not gather in one shuffle partition.
     """
-    a = audit.filter(F.col("transaction_id_register").isNotNull()).select(
-        F.col("transaction_id_register").alias("__tx"),
-        F.col("member").alias("credit_member"),
-        F.col("record_no").alias("credit_record_no"),
-        F.col("register_row_no").alias("audit_register_row_no"),
-        "commission_banks",
-        F.lit(0).cast("bigint").alias("__salt_a"),
-    )
-    r = typed.withColumn(
+    a = credits.filter(F.col("transaction_id_register").isNotNull()).withColumnRenamed("transaction_id_register", "__tx")
+    a = a.withColumn("__salt_a", F.lit(0).cast("bigint"))
+    r = entries.withColumn(
         "__salt_r",
         F.when(F.col("transaction_id").isNull(), F.xxhash64("row_no")).otherwise(F.lit(0).cast("bigint")),
     )
-    cond = (r["transaction_id"] == a["__tx"]) & (r["__salt_r"] == a["__salt_a"])
-    return r.join(a, cond, "left").drop("__tx", "__salt_a", "__salt_r")
+    cond = (F.col("transaction_id") == F.col("__tx")) & (F.col("__salt_r") == F.col("__salt_a"))
+    return r.join(a, cond if also is None else cond & also, "left").drop("__tx", "__salt_a", "__salt_r")
 
 
 def ledger_measures(typed: DataFrame, audit: DataFrame, tariffs: DataFrame, providers: DataFrame) -> DataFrame:
-    """The enriched ledger: one row per register entry and booked credit, with its measures.
+    """The enriched ledger: one row per register entry and booked credit, with its measures."""
+    keep = ["row_no", "credit_member", "credit_record_no", "audit_register_row_no"]
+    return measures(attach_bank_commission(typed, audit), tariffs, providers, keep)
+
+
+def measures(entries: DataFrame, tariffs: DataFrame, providers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Measures of register entries that have their ``commission_banks``, after the columns to ``keep``.
 
     The company is the provider of kind ``company`` and the banks those of
     kind ``bank``; the ``nan`` label of client payouts is neither. Each
     measure is 0 when its condition fails and NULL when its input is NULL.
     """
-    enriched = attach_bank_commission(typed, audit)
-    enriched = attach_tariff(enriched, tariffs)
+    enriched = attach_tariff(entries, tariffs)
     kinds = providers.select(F.col("provider_name").alias("__p_name"), F.col("kind").alias("__kind"))
     enriched = enriched.join(kinds, enriched["provider_name"] == kinds["__p_name"], "left")
 
@@ -108,10 +123,7 @@ def ledger_measures(typed: DataFrame, audit: DataFrame, tariffs: DataFrame, prov
         "income_service_customers": F.when(is_company, price).otherwise(zero),
     }
     out = enriched.select(
-        "row_no",
-        "credit_member",
-        "credit_record_no",
-        "audit_register_row_no",
+        *keep,
         year_month("datetime").alias("year_month"),
         client_from_account("account_name").alias("client"),
         "provider_name",
@@ -132,14 +144,14 @@ def _sum0(c: str) -> Column:
     return F.coalesce(F.sum(c), F.lit(0)).cast(SUM)
 
 
-def monthly_base(ledger: DataFrame) -> DataFrame:
-    """Income and outcome components per month, provider and currency.
+def monthly_base(ledger: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Income and outcome components per month, provider and currency, and for each value of the columns ``by``.
 
     The bank's monthly fee is the maximum over the group, so it counts once
     per month and currency; the customer fee is summed, once per row.
     """
     s = ledger.filter(F.col("year_month").isNotNull() & F.col("currency").isNotNull())
-    agg = s.groupBy("year_month", "provider_name", "currency").agg(
+    agg = s.groupBy(*by, "year_month", "provider_name", "currency").agg(
         _sum0("income_operations").alias("income_operations"),
         _sum0("income_commissions").alias("income_commissions"),
         _sum0("income_service_customers").alias("income_service_customers"),
@@ -150,15 +162,16 @@ def monthly_base(ledger: DataFrame) -> DataFrame:
         _sum0("income").alias("__income"),
     )
     return agg.select(
+        *by,
         *BASE_COLUMNS[:-2],
         (F.col("__outcome") + F.col("outcome_service_banks")).cast(SUM).alias("outcome"),
         (F.col("__income") + F.col("income_service_customers")).cast(SUM).alias("income"),
     )
 
 
-def turnover_report(base: DataFrame) -> DataFrame:
+def turnover_report(base: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Report 1: income, outcome and balance per month and currency (balance of that month alone)."""
-    agg = base.groupBy("year_month", "currency").agg(_sum0("income").alias("income"), _sum0("outcome").alias("outcome"))
+    agg = base.groupBy(*by, "year_month", "currency").agg(_sum0("income").alias("income"), _sum0("outcome").alias("outcome"))
     return agg.withColumn("balance", (F.col("income") - F.col("outcome")).cast(SUM))
 
 

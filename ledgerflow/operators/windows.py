@@ -117,6 +117,30 @@ def next_marked(
     return found.filter(F.col(_ROLE) == 1).drop(_ROLE, "__mark", "__marks", *bcols)
 
 
+def next_known(
+    df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: Sequence[Column], known: Column, moments: Sequence[int], value: Column
+) -> DataFrame:
+    """The next row of each group among the rows known at each of ``moments``.
+
+    ``known`` is the first moment at which a row is known. Adds ``next_known``, an array with
+    ``value`` of that next row for every moment, NULL where there is none. One window serves
+    all moments, so keep their number small. ``order`` is ascending with NULLs last; ``keys``
+    and ``bucket`` are as in ``neighbour_values``.
+    """
+    keys, bcols = list(keys), [f"__b{i}" for i in range(len(bucket))]
+    values = [f"__v{i}" for i in range(len(moments))]
+    rows = df.select("*", *[b.alias(n) for b, n in zip(bucket, bcols)], *[F.when(known <= m, value).alias(v) for m, v in zip(moments, values)])
+    place = F.struct(*order)
+    summary = rows.groupBy(*keys, *bcols).agg(*[F.min_by(v, F.when(F.col(v).isNotNull(), place)).alias(v) for v in values])
+    # Later rows come first in these windows, so each frame only grows.
+    later = Window.partitionBy(*keys).orderBy(*[F.col(b).desc_nulls_first() for b in bcols]).rowsBetween(Window.unboundedPreceding, -1)
+    edges = summary.select(*keys, *bcols, *[F.last(v, ignorenulls=True).over(later).alias(v) for v in values], F.lit(0).alias(_ROLE))
+    both = rows.withColumn(_ROLE, F.lit(1)).unionByName(edges, allowMissingColumns=True)
+    within = Window.partitionBy(*keys, *bcols).orderBy(_ROLE, *[F.col(c).desc_nulls_first() for c in order]).rowsBetween(Window.unboundedPreceding, -1)
+    found = both.select("*", F.array(*[F.last(v, ignorenulls=True).over(within) for v in values]).alias("next_known"))
+    return found.filter(F.col(_ROLE) == 1).drop(_ROLE, *bcols, *values)
+
+
 def numbered_rows(df: DataFrame, order: Sequence[str], folder: str, out_col: str) -> DataFrame:
     """Number rows 1..n in a total ``order`` (ascending, NULLs last) without moving them to one task.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import audit as audit_ops
-from ledgerflow.operators import estimates, fees, matching, reconcile, reports, validation
+from ledgerflow.operators import estimates, fees, matching, reconcile, reports, restatements, validation
 from ledgerflow.operators import register as register_ops
 from ledgerflow.operators import statements as st
 from ledgerflow.operators.windows import numbered_rows
@@ -377,6 +377,14 @@ def client_turnover(spark: SparkSession, folder: str) -> DataFrame:
     return reports.client_turnover(MonthEnd(spark, folder).ledger)
 
 
+def month_restatements(spark: SparkSession, folder: str, grace_days: int = 5) -> DataFrame:
+    """How far Report 1 of each closed month has moved since its close."""
+    m = MonthEnd(spark, folder)
+    bookings = read_table(spark, folder, "register_bookings")
+    return restatements.month_restatements(
+        m.statements_with_source, m.shared_register, bookings, m.inputs.tariffs, m.inputs.providers, grace_days)
+
+
 def publish_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Report 1 and Report 2 written as named datasets with their titles."""
     from ledgerflow.plans.month_end import publish
