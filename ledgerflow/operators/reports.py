@@ -96,9 +96,26 @@ def ledger_measures(typed: DataFrame, audit: DataFrame, tariffs: DataFrame, prov
     return measures(attach_bank_commission(typed, audit), tariffs, providers, keep)
 
 
-def measures(entries: DataFrame, tariffs: DataFrame, providers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def entry_totals(typed: DataFrame, audit: DataFrame, tariffs: DataFrame, providers: DataFrame) -> DataFrame:
+    """The ledger with one row per register entry: its measures summed over its booked credits.
+
+    Sums over it equal those over ``ledger_measures``. Credits are added up per transaction id
+    before they meet the register, so an id that many entries and credits share makes no
+    row per pair, and no task gathers its credits.
+    """
+    booked = audit.groupBy("transaction_id_register").agg(
+        F.count(F.lit(1)).alias("copies"), F.sum("commission_banks").cast(SUM).alias("commission_banks"))
+    entries = attach_by_transaction(typed, booked).fillna(1, ["copies"])
+    for column in ("amount", "commission"):
+        entries = entries.withColumn(column, (F.col(column) * F.col("copies")).cast(SUM))
+    return measures(entries, tariffs, providers, ["row_no"], F.col("copies"))
+
+
+def measures(entries: DataFrame, tariffs: DataFrame, providers: DataFrame, keep: Sequence[str] = (), copies: Column | int = 1) -> DataFrame:
     """Measures of register entries that have their ``commission_banks``, after the columns to ``keep``.
 
+    Each entry stands for ``copies`` ledger rows, over which its money is already summed.
+
     The company is the provider of kind ``company`` and the banks those of
     kind ``bank``; the ``nan`` label of client payouts is neither. Each
     measure is 0 when its condition fails and NULL when its input is NULL.
@@ -112,7 +129,8 @@ def measures(entries: DataFrame, tariffs: DataFrame, providers: DataFrame, keep:
     is_company = F.coalesce(F.col("__kind") == "company", F.lit(False))
     is_bank = F.coalesce(F.col("__kind") == "bank", F.lit(False))
     price = F.coalesce(F.col("price_per_month"), F.lit(0).cast(MONEY))
-    zero = F.lit(0).cast(MONEY)
+    money = entries.schema["amount"].dataType
+    zero = F.lit(0).cast(money)
 
     m = {
         "income_operations": F.when(is_income, F.col("amount")).otherwise(zero),
@@ -120,7 +138,7 @@ def measures(entries: DataFrame, tariffs: DataFrame, providers: DataFrame, keep:
         "outcome_operations": F.when(is_outcome & ~is_company, F.col("amount")).otherwise(zero),
         "outcome_commissions": F.when(is_income, F.col("commission_banks")).otherwise(zero),
         "outcome_service_banks": F.when(is_bank, price).otherwise(zero),
-        "income_service_customers": F.when(is_company, price).otherwise(zero),
+        "income_service_customers": F.when(is_company, price * copies).otherwise(zero),
     }
     out = enriched.select(
         *keep,
@@ -133,11 +151,11 @@ def measures(entries: DataFrame, tariffs: DataFrame, providers: DataFrame, keep:
         "commission",
         "commission_banks",
         price.cast(MONEY).alias("price_per_month"),
-        *[v.cast(MONEY).alias(k) for k, v in m.items()],
+        *[v.cast(money).alias(k) for k, v in m.items()],
     )
     return out.withColumn(
-        "income", (F.col("income_operations") + F.col("income_commissions")).cast(MONEY)
-    ).withColumn("outcome", (F.col("outcome_commissions") + F.col("outcome_operations")).cast(MONEY))
+        "income", (F.col("income_operations") + F.col("income_commissions")).cast(money)
+    ).withColumn("outcome", (F.col("outcome_commissions") + F.col("outcome_operations")).cast(money))
 
 
 def _sum0(c: str) -> Column:

@@ -9,8 +9,9 @@ the currency code table, which is small and fixed, so Spark broadcasts it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.functions import rules
@@ -20,9 +21,11 @@ REGISTER_LABEL = "Register Validation"
 
 ERROR_COLUMNS = ("label", "row_key", "field", "value", "message")
 
+SUMMARY_SCHEMA = "label string, n_rows bigint, n_errors bigint, is_valid boolean"
+
 
 class ValidationError(RuntimeError):
-    """Raised by the strict gate when an input table has validation errors."""
+    """Raised by the strict gate when an input table has too many validation errors."""
 
 
 def _known_currency(df: DataFrame, currency_codes: DataFrame, column: str = "currency") -> DataFrame:
@@ -124,11 +127,15 @@ def register_validation_errors(register_entries: DataFrame, currency_codes: Data
     return validation_errors(df, REGISTER_LABEL, register_row_key(), register_checks(df))
 
 
+def _counts(df: DataFrame, checks: Sequence[tuple[str, Column]]) -> list[Column]:
+    return [
+        F.count(F.lit(1)).alias("n_rows"),
+        F.coalesce(F.sum(error_count(checks, df.columns)), F.lit(0)).cast("bigint").alias("n_errors"),
+    ]
+
+
 def _summary(df: DataFrame, label: str, checks: Sequence[tuple[str, Column]]) -> DataFrame:
-    n_err = error_count(checks, df.columns)
-    return df.agg(
-        F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum(n_err), F.lit(0)).cast("bigint").alias("n_errors")
-    ).select(
+    return df.agg(*_counts(df, checks)).select(
         F.lit(label).alias("label"),
         "n_rows",
         "n_errors",
@@ -136,6 +143,27 @@ def _summary(df: DataFrame, label: str, checks: Sequence[tuple[str, Column]]) ->
     )
 
 
+def counted_statements(raw_statements: DataFrame, currency_codes: DataFrame, observation: Observation) -> DataFrame:
+    """The same rows, whose number and errors ``observation`` counts as they pass by."""
+    df = _known_currency(raw_statements, currency_codes)
+    return df.observe(observation, *_counts(df, statement_checks(df))).drop("__known")
+
+
+def counted_register(register_entries: DataFrame, currency_codes: DataFrame, observation: Observation) -> DataFrame:
+    """The same rows, whose number and errors ``observation`` counts as they pass by."""
+    df = _known_currency(register_entries.withColumn("__given", F.col("provider_name")).fillna("nan", ["provider_name"]), currency_codes)
+    return df.observe(observation, *_counts(df, register_checks(df))).withColumn("provider_name", F.col("__given")).drop("__known", "__given")
+
+
+def observed_summary(spark: SparkSession, statements: Observation, register: Observation) -> DataFrame:
+    """``validation_summary`` from what was counted while both tables were written."""
+    rows = [
+        (label, counts["n_rows"], counts["n_errors"], counts["n_errors"] == 0)
+        for label, counts in ((STATEMENTS_LABEL, statements.get), (REGISTER_LABEL, register.get))
+    ]
+    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+
+
 def validation_summary(
     raw_statements: DataFrame, register_entries: DataFrame, currency_codes: DataFrame
 ) -> DataFrame:
@@ -163,9 +191,14 @@ def validation_error_counts(*error_tables: DataFrame) -> DataFrame:
     )
 
 
-def require_valid(summary_rows: list) -> None:
-    """Raise ``ValidationError`` naming each failing table and its error count."""
-    bad = [r for r in summary_rows if not r["is_valid"]]
+def accepted(row: Row, max_error_share: float) -> bool:
+    """Whether a table's errors are at most that share of its rows."""
+    return row["n_errors"] <= Decimal(str(max_error_share)) * row["n_rows"]
+
+
+def require_accepted(summary_rows: list[Row], max_error_share: float) -> None:
+    """Raise ``ValidationError`` naming each table with too many errors, and their number."""
+    bad = [r for r in summary_rows if not accepted(r, max_error_share)]
     if bad:
         detail = "; ".join(f"{r['label']}: {r['n_errors']} errors" for r in bad)
         raise ValidationError(f"validation failed, nothing written ({detail})")

@@ -406,11 +406,11 @@ def month_end_close(spark: SparkSession, folder: str) -> DataFrame:
     return run_month_end(spark, folder)
 
 
-def strict_validation_gate(spark: SparkSession, folder: str) -> DataFrame:
-    """The month-end, stopped before any write when an input table has errors."""
+def strict_validation_gate(spark: SparkSession, folder: str, max_error_share: float = 0.05) -> DataFrame:
+    """The month-end, stopped before any write when an input table has too many errors."""
     from ledgerflow.plans.month_end import run_month_end_strict
 
-    return run_month_end_strict(spark, folder)
+    return run_month_end_strict(spark, folder, max_error_share)
 
 
 def idempotent_statement_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,16 +10,15 @@ outputs of the run before it in force.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
 from ledgerflow.operators import audit as audit_ops
 from ledgerflow.operators import reconcile, reports, validation
+from ledgerflow.operators.register import typed_register
+from ledgerflow.operators.statements import cast_statements
 from ledgerflow.plans.pipeline import MonthEnd
 from ledgerflow.sources.sinks import make_current, new_version, publish_reports, save
 
-SUMMARY_SCHEMA = "label string, n_rows bigint, n_errors bigint, is_valid boolean"
-
-
 def publish(spark: SparkSession, base: DataFrame, path: str) -> DataFrame:
     """Publish Report 1 and Report 2 from a monthly base under ``path``."""
     return publish_reports(
@@ -39,27 +38,31 @@ def run_month_end(spark: SparkSession, folder: str, m: MonthEnd | None = None) -
     tariffs, providers, codes = m.inputs.tariffs, m.inputs.providers, m.inputs.currency_codes
 
     save(validation.statement_validation_errors(m.raw_statements, codes), f"{run}/statement_validation_errors")
-    statements = save(m.statements, f"{run}/statements")
+    # Both tables are validated as they are written, so the verdict costs no further pass.
+    seen, read = Observation(), Observation()
+    statements = save(cast_statements(validation.counted_statements(m.raw_statements, codes, seen)), f"{run}/statements")
     m.release()
     save(validation.register_validation_errors(m.inputs.register, codes), f"{run}/register_validation_errors")
-    register = save(m.typed_register, f"{run}/register")
+    register = save(typed_register(validation.counted_register(m.inputs.register, codes, read)), f"{run}/register")
+    save(validation.observed_summary(spark, seen, read), f"{run}/validation_summary")
 
     fullness = save(reconcile.register_fullness(reconcile.bank_credits(statements, m.bucket), register), f"{run}/register_fullness")
     audit = save(audit_ops.commission_audit(fullness, tariffs), f"{run}/commissions")
-    base = save(reports.monthly_base(reports.ledger_measures(register, audit, tariffs, providers)), f"{run}/monthly_base")
+    base = save(reports.monthly_base(reports.entry_totals(register, audit, tariffs, providers)), f"{run}/monthly_base")
     publish(spark, base, f"{run}/reports")
     make_current(spark, m.path("month_end"), run)
     return spark.read.parquet(f"{run}/reports/Report 1").drop("title")
 
 
-def run_month_end_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Validate first; raise ``ValidationError`` before any write if a table has errors.
+def run_month_end_strict(spark: SparkSession, folder: str, max_error_share: float = 0.05) -> DataFrame:
+    """Validate first; raise ``ValidationError`` before any write if a table has too many errors.
 
-    The two verdict rows are the only data brought to the driver.
+    A table is accepted if its errors are at most ``max_error_share`` of its rows. The two
+    verdict rows are the only data brought to the driver.
     """
     m = MonthEnd(spark, folder)
     summary = validation.validation_summary(m.raw_statements, m.inputs.register, m.inputs.currency_codes)
     rows = summary.collect()
-    validation.require_valid(rows)
+    validation.require_accepted(rows, max_error_share)
     run_month_end(spark, folder, m)
-    return spark.createDataFrame(rows, SUMMARY_SCHEMA)
+    return spark.createDataFrame([(*r, True) for r in rows], f"{validation.SUMMARY_SCHEMA}, is_accepted boolean")

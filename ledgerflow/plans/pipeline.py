@@ -158,4 +158,5 @@ class MonthEnd:
 
     @cached_property
     def base(self) -> DataFrame:
-        return reports.monthly_base(self.ledger)
+        totals = reports.entry_totals(self.shared_register, self.audit, self.inputs.tariffs, self.inputs.providers)
+        return reports.monthly_base(totals)

@@ -249,7 +249,7 @@ def _refresh(spark: SparkSession, batch_id: int, new_s: DataFrame, new_r: DataFr
         fullness.join(tx, fullness["transaction_id_register"] == tx["__tx"], "left_semi").select(*FULLNESS_COLUMNS),
         tariff_table(src.tariffs),
     )
-    ledger = reports.ledger_measures(reg_rows, audit_rows, tariff_table(src.tariffs), src.providers)
+    ledger = reports.entry_totals(reg_rows, audit_rows, tariff_table(src.tariffs), src.providers)
     # Partition values lose the difference between '' and NULL, so the real columns stay in the rows.
     base = reports.monthly_base(ledger).withColumn("month_part", F.concat(F.lit("m"), "year_month"))
     base = base.withColumn("currency_part", F.concat(F.lit("c"), "currency"))

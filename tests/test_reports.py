@@ -12,6 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import reports, validation
+from ledgerflow.operators.audit import commission_audit
+from ledgerflow.operators.reconcile import register_fullness
 from ledgerflow.plans import jobs
 from ledgerflow.plans import loading
 from ledgerflow.plans.loading import load_statement_sources
@@ -157,13 +159,35 @@ def test_failed_write_keeps_the_table_before_it(spark):
     assert spark.read.parquet(current_version(spark, path)).count() == 3
 
 
-def test_strict_gate_refuses_invalid_input(spark, sf001, m):
-    target = m.path("statements")
-    before = os.path.getmtime(target) if os.path.exists(target) else None
-    with pytest.raises(validation.ValidationError, match="Register Validation"):
-        jobs.strict_validation_gate(spark, sf001)
-    after = os.path.getmtime(target) if os.path.exists(target) else None
-    assert before == after
+def test_strict_gate_refuses_invalid_input_and_writes_nothing(spark, sf001, m):
+    before = {path for path, *_ in os.walk(m.path("month_end"))}
+    with pytest.raises(validation.ValidationError, match="Merging and Validating Banks' Records: [0-9]+ errors; Register Validation: [0-9]+ errors"):
+        jobs.strict_validation_gate(spark, sf001, max_error_share=0)
+    assert before == {path for path, *_ in os.walk(m.path("month_end"))}
+
+
+def test_strict_gate_runs_the_month_end_on_accepted_input(spark, sf001, m):
+    expected = validation.validation_summary(m.raw_statements, m.inputs.register, m.inputs.currency_codes).collect()
+    before = current_version(spark, m.path("month_end")) if os.path.exists(m.path("month_end")) else None
+    found = jobs.strict_validation_gate(spark, sf001, max_error_share=1).collect()
+    assert [tuple(r) for r in found] == [(*r, True) for r in expected]
+    run = current_version(spark, m.path("month_end"))
+    assert run != before and spark.read.parquet(f"{run}/reports/Report 1").count() > 0
+    # The verdict counted while writing is that of a pass of its own.
+    assert sorted(spark.read.parquet(f"{run}/validation_summary").collect()) == sorted(expected)
+
+
+def test_one_id_on_a_third_of_the_register(spark, sf001, m):
+    """Made-up register in which every third entry has the same transaction id."""
+    same = F.when(F.col("row_no") % 3 == 0, "T").otherwise(F.col("transaction_id"))
+    register = m.typed_register.withColumn("transaction_id", same).cache()
+    audit = commission_audit(register_fullness(m.credits, register), m.inputs.tariffs).cache()
+    assert audit.filter("transaction_id_register = 'T'").count() > 20
+    tables = register, audit, m.inputs.tariffs, m.inputs.providers
+    expected = reports.monthly_base(reports.ledger_measures(*tables)).collect()
+    totals = reports.entry_totals(*tables)
+    assert Counter(reports.monthly_base(totals).collect()) == Counter(expected)
+    assert totals.count() == register.count()
 
 
 def test_idempotent_load_subset_then_all(spark, sf001, m):
