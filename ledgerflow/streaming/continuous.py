@@ -10,32 +10,33 @@ inputs as Parquet file streams and handles every micro-batch with
   restarts neither lose nor repeat rows. The lines of a loose file may arrive in
   several batches. Each batch keeps its lines, and one that brings more lines of a
   file builds that whole file again; its rows from earlier batches no longer count.
-* **Refresh** keeps the reconciliation and Report 1 current. Statement rows
-  and register rows are stored by *group bucket*, a hash of (client, bank,
-  currency), which is the unit in which the fee carry and the credit match
-  work. A batch recomputes register fullness only for the buckets it touched
-  and overwrites those bucket partitions; it then recomputes the monthly base
-  only for the (month, currency) pairs whose register rows or booked credits
-  changed. Late rows are never dropped: nothing depends on a watermark, and
-  every recomputation reads the whole history of the touched buckets.
-
-Stop and restart at any point: the checkpoint replays the unfinished batch,
-and every write of a batch is an idempotent partition overwrite.
+* **Refresh** keeps the reconciliation and Report 1 current. The fee carry and the
+  credit match work inside a *group*, the movements of one client, bank and currency. A
+  batch works out register fullness again only for the groups that its rows belong to;
+  their rows from earlier batches no longer count. Report 1 follows from changes: for the
+  transaction ids that a batch touches, it stores what their entries add to each month now
+  less what they added before. Bank fees count by their largest value, so entries are
+  counted per fee, and one whose count falls to zero drops out. Late rows are never
+  dropped: nothing depends on a watermark.
+
+All tables only grow by one partition per batch, so the state before a batch can be read at
+any time. Stop and restart at any point: the checkpoint replays the unfinished batch,
+which overwrites its own partitions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ledgerflow.functions.parsing import strip_account_suffix
-from ledgerflow.operators import audit as audit_ops
 from ledgerflow.operators import reconcile, reports, validation
-from ledgerflow.operators.reconcile import FULLNESS_COLUMNS
+from ledgerflow.operators.reconcile import FULLNESS_COLUMNS, GROUP_KEYS
 from ledgerflow.operators.register import TYPED_REGISTER_COLUMNS
 from ledgerflow.operators.statements import STATEMENT_COLUMNS
 from ledgerflow.plans.pipeline import MonthEnd
@@ -45,6 +46,10 @@ GROUP_BUCKETS = 16
 
 SOURCE_KEY = ("source", "source_id")
 
+# Bank fees count by their largest value, so changes are kept apart by fee.
+CHANGE_KEYS = ("year_month", "provider_name", "currency", "outcome_service_banks")
+CHANGE_SUMS = (*[m for m in reports.MEASURES if m != "outcome_service_banks"], "income", "outcome")
+
 ARCHIVE_COLUMNS = ("archive_id", "archive_name", "received_at", "content")
 LINE_COLUMNS = ("file_id", "member_name", "line_no", "received_at", "text")
 REGISTER_COLUMNS = (
@@ -126,12 +131,19 @@ def _earlier_lines(lines: DataFrame, batch_id: int, out: StreamTables) -> tuple[
     return kept.join(files, "file_id", "left_semi").select(*LINE_COLUMNS), files, batches
 
 
+def _latest(rows: DataFrame, marks: DataFrame, keys: Sequence[str], upto: int | None = None) -> DataFrame:
+    """``rows`` less those of batches after which their ``keys`` were worked out again, as of batch ``upto``."""
+    if upto is not None:
+        rows, marks = (df.filter(F.col("batch_id") <= upto) for df in (rows, marks))
+    last = marks.groupBy(*keys).agg(F.max("batch_id").alias("__last"))
+    current = F.col("__last").isNull() | (F.col("batch_id") >= F.col("__last"))
+    return rows.join(last, list(keys), "left").filter(current).drop("__last")
+
+
 def _in_force(rows: DataFrame, out: StreamTables) -> DataFrame:
-    """``rows`` of statement files less those of batches after which their file was built again."""
+    """``rows`` of statement files less those of files that a later batch built again."""
     rebuilt = _read_or_empty(rows.sparkSession, out.rebuilt_files, "source string, source_id bigint, batch_id bigint")
-    last = rebuilt.groupBy("source", "source_id").agg(F.max("batch_id").alias("__rebuilt"))
-    current = F.col("__rebuilt").isNull() | (F.col("batch_id") >= F.col("__rebuilt"))
-    return rows.join(last, ["source", "source_id"], "left").filter(current).drop("__rebuilt")
+    return _latest(rows, rebuilt, SOURCE_KEY)
 
 
 def _arrivals(spark: SparkSession, src: StreamSources, statements: bool, register: bool) -> DataFrame:
@@ -208,52 +220,57 @@ def _write_batch(m: MonthEnd, batch_id: int, inputs: Inputs, out: StreamTables)
     return new_s, new_r
 
 
+def _of_groups(rows: DataFrame, groups: DataFrame, client: Column) -> DataFrame:
+    same = (client == F.col("__client")) & (F.col("provider_name") == F.col("__provider")) & (F.col("currency") == F.col("__currency"))
+    return rows.join(groups.toDF("__client", "__provider", "__currency"), same, "left_semi")
+
+
 def _refresh(spark: SparkSession, batch_id: int, new_s: DataFrame, new_r: DataFrame, src: StreamSources,
              out: StreamTables, report: bool) -> None:
-    """Recompute fullness for the touched buckets and the base for the touched months."""
-    buckets = [r[0] for r in new_s.select("group_bucket").union(new_r.select("group_bucket")).distinct().collect()]
-    if not buckets:
-        return
-    statements = _in_force(_read_or_empty(spark, out.statements, new_s.schema), out).filter(F.col("group_bucket").isin(buckets))
-    register = _read_or_empty(spark, out.register, new_r.schema).filter(F.col("group_bucket").isin(buckets))
-    credits = reconcile.bank_credits(statements.select(*STATEMENT_COLUMNS))
-    full = reconcile.register_fullness(credits, register.select(*TYPED_REGISTER_COLUMNS)).withColumn(
-        "group_bucket", _group_bucket(F.col("client_name"), F.col("provider_name"), F.col("currency")))
-
-    staged = f"{out.changes}/batch_id={batch_id}"
+    """Work out fullness again for the touched groups, and how that changes the months."""
+    bid = F.lit(batch_id).cast("bigint").alias("batch_id")
+    client = strip_account_suffix("account_name")
+    touched = new_s.select(*GROUP_KEYS).union(new_r.select(client, "provider_name", "currency")).dropna().distinct()
+    _overwrite(touched.select("*", bid), out.fullness_groups, ["batch_id"])
+    marks = _read_or_empty(spark, out.fullness_groups, "client_name string, provider_name string, currency string, batch_id bigint")
+    groups = marks.filter(F.col("batch_id") == batch_id).select(*GROUP_KEYS)
+    buckets = [r[0] for r in groups.select(_group_bucket(*map(F.col, GROUP_KEYS))).distinct().collect()]
+    in_buckets = F.col("group_bucket").isin(buckets)
+    if buckets:
+        statements = _in_force(_read_or_empty(spark, out.statements, new_s.schema), out).filter(in_buckets)
+        register = _read_or_empty(spark, out.register, new_r.schema).filter(in_buckets)
+        credits = reconcile.bank_credits(_of_groups(statements, groups, F.col("client_name")).select(*STATEMENT_COLUMNS))
+        full = reconcile.register_fullness(credits, _of_groups(register, groups, client).select(*TYPED_REGISTER_COLUMNS))
+        _overwrite(full.select("*", bid), out.fullness, ["batch_id"])
     if report:
-        old = _read_or_empty(spark, out.fullness, "transaction_id_register string, group_bucket int")
-        old_tx = old.filter(F.col("group_bucket").isin(buckets)).select("transaction_id_register")
-        old_tx.write.mode("overwrite").parquet(f"{staged}/old_tx")
-    _overwrite(full, out.fullness, ["group_bucket"])
-    if not report:
-        return
-
-    fullness = spark.read.parquet(out.fullness)
-    new_tx = fullness.filter(F.col("group_bucket").isin(buckets)).select("transaction_id_register")
-    touched_tx = spark.read.parquet(f"{staged}/old_tx").union(new_tx).filter(
-        F.col("transaction_id_register").isNotNull()).distinct()
-    all_register = _read_or_empty(spark, out.register, new_r.schema)
-    by_tx = all_register.join(touched_tx, all_register["transaction_id"] == touched_tx["transaction_id_register"], "left_semi")
-    month = F.date_format("datetime", "yyyy-MM")
-    pairs_df = by_tx.select(month.alias("year_month"), "currency").union(
-        new_r.select(month.alias("year_month"), "currency")
-    ).dropna().distinct()
-    pairs_df.write.mode("overwrite").parquet(f"{staged}/months")
-    pair_list = spark.read.parquet(f"{staged}/months")
-    reg_rows = all_register.withColumn("__ym", month).join(
-        pair_list, (F.col("__ym") == pair_list["year_month"]) & (all_register["currency"] == pair_list["currency"]), "left_semi"
-    ).select(*TYPED_REGISTER_COLUMNS)
-    tx = reg_rows.select(F.col("transaction_id").alias("__tx")).dropna().distinct()
-    audit_rows = audit_ops.commission_audit(
-        fullness.join(tx, fullness["transaction_id_register"] == tx["__tx"], "left_semi").select(*FULLNESS_COLUMNS),
-        tariff_table(src.tariffs),
-    )
-    ledger = reports.entry_totals(reg_rows, audit_rows, tariff_table(src.tariffs), src.providers)
-    # Partition values lose the difference between '' and NULL, so the real columns stay in the rows.
-    base = reports.monthly_base(ledger).withColumn("month_part", F.concat(F.lit("m"), "year_month"))
-    base = base.withColumn("currency_part", F.concat(F.lit("c"), "currency"))
-    _overwrite(base, out.monthly_base, ["month_part", "currency_part"])
+        _write_changes(spark, batch_id, marks, groups, new_r, src, out)
+
+
+def _write_changes(spark: SparkSession, batch_id: int, marks: DataFrame, groups: DataFrame, new_r: DataFrame,
+                   src: StreamSources, out: StreamTables) -> None:
+    """Store by how much this batch changes each month's sums, per provider, currency and bank fee."""
+    bid = F.lit(batch_id).cast("bigint").alias("batch_id")
+    fullness = _read_or_empty(spark, out.fullness, "client_name string, provider_name string, currency string, "
+                              "transaction_id_register string, commission_banks decimal(18,4), batch_id bigint")
+    register = _read_or_empty(spark, out.register, new_r.schema)
+    booked = _of_groups(fullness, groups, F.col("client_name")).select("transaction_id_register")
+    ids = booked.union(new_r.select("transaction_id")).dropna().distinct()
+    _overwrite(ids.select("*", bid), out.changed_ids, ["batch_id"])
+    ids = _read_or_empty(spark, out.changed_ids, "transaction_id_register string, batch_id bigint")
+    ids = ids.filter(F.col("batch_id") == batch_id).select("transaction_id_register")
+
+    def totals(upto: int, also: DataFrame) -> DataFrame:
+        """What the entries with these ids, and those of ``also``, add to the months as of batch ``upto``."""
+        entries = register.filter(F.col("batch_id") <= upto).join(ids, F.col("transaction_id") == F.col("transaction_id_register"), "left_semi")
+        credits = _latest(fullness, marks, GROUP_KEYS, upto).join(ids, "transaction_id_register", "left_semi")
+        return reports.entry_totals(entries.unionByName(also), credits, tariff_table(src.tariffs), src.providers)
+
+    # Entries without an id have no credits, so only new ones change anything.
+    now = totals(batch_id, new_r.filter(F.col("transaction_id").isNull())).withColumn("entries", F.lit(1))
+    before = totals(batch_id - 1, new_r.limit(0)).withColumn("entries", F.lit(-1))
+    change = lambda c: F.coalesce(F.sum(F.col(c) * F.col("entries")), F.lit(0)).cast(reports.SUM).alias(c)
+    changes = now.unionByName(before).groupBy(*CHANGE_KEYS).agg(F.sum("entries").alias("entries"), *map(change, CHANGE_SUMS))
+    _overwrite(changes.select("*", bid), out.month_changes, ["batch_id"])
 
 
 def _run(query_stream: DataFrame, handler, checkpoint: str, trigger: dict) -> StreamingQuery:
@@ -317,11 +334,13 @@ def register_table(spark: SparkSession, out: StreamTables) -> DataFrame:
 
 
 def fullness_table(spark: SparkSession, out: StreamTables) -> DataFrame:
-    return spark.read.parquet(out.fullness).select(*FULLNESS_COLUMNS)
+    return _latest(spark.read.parquet(out.fullness), spark.read.parquet(out.fullness_groups), GROUP_KEYS).select(*FULLNESS_COLUMNS)
 
 
 def turnover_table(spark: SparkSession, out: StreamTables) -> DataFrame:
-    return reports.turnover_report(spark.read.parquet(out.monthly_base))
+    sums = [F.sum(c).cast(reports.SUM).alias(c) for c in CHANGE_SUMS]
+    months = spark.read.parquet(out.month_changes).groupBy(*CHANGE_KEYS).agg(F.sum("entries").alias("entries"), *sums)
+    return reports.turnover_report(reports.monthly_base(months.filter("entries > 0")))
 
 
 __all__ = [
