@@ -109,14 +109,18 @@ def client_commission_audit(
     )
 
 
+def counted_entries(typed: DataFrame) -> DataFrame:
+    """Income and outcome of known accounts at known times, without ``row_no``; entries exported twice come once."""
+    moved = typed.filter(F.col("operation_type").isin("income", "outcome")).dropna(subset=["account_name", "currency", "datetime"])
+    return moved.select(*[c for c in TYPED_REGISTER_COLUMNS if c != "row_no"]).distinct()
+
+
 def client_balances(typed: DataFrame) -> DataFrame:
     """Money owed to each client account at the end of every month in which it moved.
 
-    Income pays in; outcome and its commission pay out. Entries exported twice count once,
-    and a NULL amount or commission counts as 0.
+    Income pays in; outcome and its commission pay out. A NULL amount or commission counts as 0.
     """
-    moved = typed.filter(F.col("operation_type").isin("income", "outcome")).dropna(subset=["account_name", "currency", "datetime"])
-    once = moved.select(*[c for c in TYPED_REGISTER_COLUMNS if c != "row_no"]).distinct()
+    once = counted_entries(typed)
     amount, commission = (F.coalesce(c, F.lit(0)) for c in ("amount", "commission"))
     is_income = F.col("operation_type") == "income"
     months = once.groupBy("account_name", "currency", F.date_format("datetime", "yyyy-MM").alias("year_month")).agg(

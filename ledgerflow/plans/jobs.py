@@ -165,6 +165,13 @@ def branch_register_load(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(typed.select("row_no", "file_id", *register_ops.TYPED_REGISTER_COLUMNS[1:]), m.path("branch_register"))
 
 
+def account_fee_arrears(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly account fees that clients still owe."""
+    m = MonthEnd(spark, folder)
+    terms = fees.tariff_terms(m.inputs.tariffs, read_table(spark, folder, "tariff_revisions"))
+    return fees.account_fee_arrears(m.typed_register, m.inputs.providers, terms)
+
+
 def register_without_statement_files(spark: SparkSession, folder: str) -> DataFrame:
     """Banks and months with register income but no delivered statement file."""
     m = MonthEnd(spark, folder)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from decimal import Decimal
 
 import bruteforce as bf
@@ -148,3 +148,31 @@ def test_branch_register_and_missing_statements(spark, case):
         if kind == "income" and at and key in banks and (key, f"{at:%Y-%m}") not in covered:
             income[(banks[key], f"{at:%Y-%m}")] += 1
     assert found(spark, "register_without_statement_files", case) == Counter((*k, n) for k, n in income.items())
+
+
+def test_account_fee_arrears(spark, case):
+    folder = case["folder"]
+    company = next(p["provider_name"] for p in bf.table(folder, "providers") if p["kind"] == "company")
+    terms = {(t["currency"], date.min): t["price_per_month"] for t in bf.table(folder, "tariffs") if t["bank"] == company}
+    for r in sorted(bf.table(folder, "tariff_revisions"), key=lambda r: r["revision_id"]):
+        if r["bank"] == company:
+            terms[r["currency"], r["valid_from"]] = r["price_per_month"]
+    entries = {tuple(r[k] for k in sorted(r) if k != "row_no"): r for r in case["register"]}
+    income, charged = set(), defaultdict(Decimal)
+    for r in entries.values():
+        if None in (r["account_name"], r["currency"], r["datetime"]):
+            continue
+        month = r["account_name"], r["currency"], r["datetime"].strftime("%Y-%m")
+        if r["operation_type"] == "income":
+            income.add(month)
+        elif r["operation_type"] == "outcome" and r["provider_name"] == company:
+            charged[month] += r["amount"] or 0
+    expected = set()
+    for account, currency, month in income:
+        year, number = map(int, month.split("-"))
+        following = date(year + number // 12, number % 12 + 1, 1)
+        prices = [price for (c, start), price in sorted(terms.items()) if c == currency and start < following]
+        paid = charged.get((account, currency, month), Decimal(0))
+        if prices and prices[-1] > paid and any(key[:2] == (account, currency) for key in charged):
+            expected.add((account, currency, month, prices[-1], paid, prices[-1] - paid))
+    assert expected and found(spark, "account_fee_arrears", case) == Counter(expected)
