@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import audit as audit_ops
-from ledgerflow.operators import estimates, fees, matching, reconcile, reports, restatements, validation
+from ledgerflow.operators import estimates, fees, matching, reconcile, reports, restatements, sampling, validation
 from ledgerflow.operators import register as register_ops
 from ledgerflow.operators import statements as st
 from ledgerflow.operators.windows import numbered_rows
@@ -165,6 +165,11 @@ def branch_register_load(spark: SparkSession, folder: str) -> DataFrame:
     return replace_table(typed.select("row_no", "file_id", *register_ops.TYPED_REGISTER_COLUMNS[1:]), m.path("branch_register"))
 
 
+def audit_money_sample(spark: SparkSession, folder: str, n: int = 500, start: float = 0.5) -> DataFrame:
+    """The auditors' monetary-unit sample of the register."""
+    return sampling.audit_money_sample(MonthEnd(spark, folder).typed_register, n, start)
+
+
 def account_fee_arrears(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly account fees that clients still owe."""
     m = MonthEnd(spark, folder)
