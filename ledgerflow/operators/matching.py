@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,14 +49,15 @@ def _plain(text: Column) -> Column:
     return F.lower(F.trim(text))
 
 
-def unbooked_credit_causes(credits: DataFrame, typed: DataFrame) -> DataFrame:
+def unbooked_credit_causes(credits: DataFrame, typed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Why a bank credit has no register entry: the nearest income entry of its client tells.
 
     Clients, banks and currencies are compared without case and outer spaces. The cause is
     the first that applies: ``unreadable`` (no valid time), ``spelling`` (an entry with the
     same amount and time), ``amount`` (one at the same time), ``time`` (one with the same
     amount within 24 hours) or ``missing``. Entries are reduced to one row per lookup key
-    first, so a client with many entries multiplies nothing.
+    first, so a client with many entries multiplies nothing. ``keep`` names further columns
+    of the credits to return.
     """
     party = ["__client", "__bank", "__currency"]
     entries = typed.filter(F.col("operation_type") == "income").select(
@@ -78,6 +81,7 @@ def unbooked_credit_causes(credits: DataFrame, typed: DataFrame) -> DataFrame:
     c = unbooked_credits(credits, typed).select(
         "member", "record_no", "credit", "datetime", F.to_date("datetime").alias("__day"),
         _plain(F.col("client_name")).alias("__client"), _plain(F.col("provider_name")).alias("__bank"), _plain(F.col("currency")).alias("__currency"),
+        *keep,
     )
     found = c.join(exact, [*party, "datetime", "credit"], "left").join(at_time, [*party, "datetime"], "left").join(near, [*party, "credit", "__day"], "left")
     day = F.expr("INTERVAL 24 HOURS")
@@ -86,4 +90,5 @@ def unbooked_credit_causes(credits: DataFrame, typed: DataFrame) -> DataFrame:
         F.when(F.col("datetime").isNull(), "unreadable").when(F.col("__exact"), "spelling")
         .when(F.col("__at_time"), "amount").when(is_near, "time").otherwise("missing")
     )
-    return found.select("member", "record_no", "credit", cause.alias("cause"))
+    extra = ["datetime", *keep] if keep else []
+    return found.select("member", "record_no", "credit", cause.alias("cause"), *extra)

@@ -219,6 +219,22 @@ def unbooked_credits(credits: DataFrame, typed: DataFrame) -> DataFrame:
     return c.join(r, _match_condition(c, r), "left_anti").drop("__salt")
 
 
+def overdue_credits(credits: DataFrame, typed: DataFrame, wait_days: int = 3) -> DataFrame:
+    """Credits for which no matching register entry was booked within ``wait_days`` of their delivery.
+
+    ``credits`` needs ``received_at``. ``typed`` needs ``booked_at``, NULL for entries that
+    were there from the start. Adds the ``deadline`` and ``booked_at``, the first booking
+    after it. Entries are reduced to their first booking before the join, so repeats
+    multiply nothing.
+    """
+    c = _with_credit_salt(credits).withColumn("deadline", F.col("received_at") + F.make_dt_interval(F.lit(wait_days)))
+    from_start = F.lit("0001-01-01 00:00:00").cast("timestamp_ntz")
+    booked = F.min(F.coalesce("booked_at", from_start)).alias("booked_at")
+    r = register_match_keys(typed, ["booked_at"]).groupBy("__client", "__provider", "__currency", "amount", "__datetime", "__salt").agg(booked)
+    return c.join(r, _match_condition(c, r), "left").filter(r["booked_at"].isNull() | (r["booked_at"] > c["deadline"])).select(
+        *credits.columns, "deadline", "booked_at")
+
+
 def credit_match_counts(credits: DataFrame, typed: DataFrame) -> DataFrame:
     """How many register entries match each credit (0 when none)."""
     c = _with_credit_salt(credits)

@@ -110,9 +110,9 @@ def client_commission_audit(
 
 
 def counted_entries(typed: DataFrame) -> DataFrame:
-    """Income and outcome of known accounts at known times, without ``row_no``; entries exported twice come once."""
+    """Income and outcome of known accounts at known times; entries exported twice come once, under their lowest ``row_no``."""
     moved = typed.filter(F.col("operation_type").isin("income", "outcome")).dropna(subset=["account_name", "currency", "datetime"])
-    return moved.select(*[c for c in TYPED_REGISTER_COLUMNS if c != "row_no"]).distinct()
+    return moved.groupBy(*[c for c in TYPED_REGISTER_COLUMNS if c != "row_no"]).agg(F.min("row_no").alias("row_no"))
 
 
 def client_balances(typed: DataFrame) -> DataFrame:

@@ -13,13 +13,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerflow.operators import audit as audit_ops
-from ledgerflow.operators import estimates, fees, matching, reconcile, reports, restatements, sampling, validation
+from ledgerflow.operators import drafts, estimates, fees, funding, matching, reconcile, reports, restatements, sampling, validation
 from ledgerflow.operators import register as register_ops
 from ledgerflow.operators import statements as st
 from ledgerflow.operators.windows import numbered_rows
 from ledgerflow.plans.pipeline import MonthEnd
 from ledgerflow.sources.branches import branch_entries
-from ledgerflow.sources.sinks import make_current, new_version, replace_table, write_table
+from ledgerflow.sources.sinks import make_current, new_version, replace_table, save, write_table
 from ledgerflow.sources.tables import read_table
 
 # Files and records ---------------------------------------------------------
@@ -170,6 +170,12 @@ def audit_money_sample(spark: SparkSession, folder: str, n: int = 500, start: fl
     return sampling.audit_money_sample(MonthEnd(spark, folder).typed_register, n, start)
 
 
+def payout_funding_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """The top-ups that paid for every payout and fee, first in, first out."""
+    m = MonthEnd(spark, folder)
+    return funding.payout_funding_trace(m.typed_register, m.path("payout_funding"))
+
+
 def account_fee_arrears(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly account fees that clients still owe."""
     m = MonthEnd(spark, folder)
@@ -257,6 +263,16 @@ def unbooked_credit_causes(spark: SparkSession, folder: str) -> DataFrame:
     return matching.unbooked_credit_causes(m.credits, m.typed_register)
 
 
+def draft_register_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Drafted register entries for credits that were never booked; they and the credits set aside are written."""
+    m = MonthEnd(spark, folder)
+    credits = drafts.never_booked_credits(m.statements, m.typed_register, m.bucket)
+    judged = save(drafts.judged_drafts(credits, m.typed_register, m.inputs.providers, m.inputs.currency_codes), new_version(m.path("judged_drafts")))
+    left_out = judged.filter("set_aside is not null").select("member", "record_no", "datetime", "provider_name", "currency", "amount", "set_aside")
+    write_table(left_out, m.path("credits_set_aside"))
+    return replace_table(judged.filter("set_aside is null").drop("set_aside"), m.path("draft_register_entries"))
+
+
 def register_fullness(spark: SparkSession, folder: str) -> DataFrame:
     """Each bank credit with its register matches; table written."""
     m = MonthEnd(spark, folder)
@@ -449,6 +465,7 @@ def _stream_setup(spark: SparkSession, folder: str, name: str):
         archives=f"{base}/statement_archives.parquet*",
         lines=f"{base}/statement_lines.parquet*",
         register=f"{base}/register_entries.parquet*",
+        bookings=f"{base}/register_bookings.parquet*",
         tariffs=m.inputs.tariffs,
         providers=m.inputs.providers,
         currency_codes=m.inputs.currency_codes,
@@ -491,3 +508,12 @@ def streaming_turnover_report(spark: SparkSession, folder: str) -> DataFrame:
     src, out = _stream_setup(spark, folder, "stream_month_end")
     c.start_month_end_refresh(spark, src, out).awaitTermination()
     return c.turnover_table(spark, out)
+
+
+def streaming_unbooked_alerts(spark: SparkSession, folder: str, wait_days: int = 3) -> DataFrame:
+    """Alerts for credits that stayed unbooked for days after their delivery, kept by a stream."""
+    from ledgerflow.streaming import continuous as c
+
+    src, out = _stream_setup(spark, folder, "stream_unbooked_alerts")
+    c.start_unbooked_alerts(spark, src, out, wait_days).awaitTermination()
+    return c.alerts_table(spark, out)

@@ -19,6 +19,11 @@ inputs as Parquet file streams and handles every micro-batch with
   counted per fee, and one whose count falls to zero drops out. Late rows are never
   dropped: nothing depends on a watermark.
 
+* **Alerts** tell which credits had no register entry days after their delivery. They are
+  worked out again for the groups whose statements, entries or bookings a batch brings.
+  Each holds its deadline, so it is raised when that time comes, without another batch,
+  and a late booking closes it.
+
 All tables only grow by one partition per batch, so the state before a batch can be read at
 any time. Stop and restart at any point: the checkpoint replays the unfinished batch,
 which overwrites its own partitions.
@@ -28,6 +33,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -50,6 +56,7 @@ SOURCE_KEY = ("source", "source_id")
 CHANGE_KEYS = ("year_month", "provider_name", "currency", "outcome_service_banks")
 CHANGE_SUMS = (*[m for m in reports.MEASURES if m != "outcome_service_banks"], "income", "outcome")
 
+ALERT_COLUMNS = ("member", "record_no", "received_at", "deadline", "booked_at")
 ARCHIVE_COLUMNS = ("archive_id", "archive_name", "received_at", "content")
 LINE_COLUMNS = ("file_id", "member_name", "line_no", "received_at", "text")
 REGISTER_COLUMNS = (
@@ -69,6 +76,7 @@ class StreamSources:
     providers: DataFrame
     currency_codes: DataFrame
     max_files_per_trigger: int | None = None
+    bookings: str | None = None
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
         reader = spark.readStream.schema(spark.read.parquet(path).schema)
@@ -146,7 +154,7 @@ def _in_force(rows: DataFrame, out: StreamTables) -> DataFrame:
     return _latest(rows, rebuilt, SOURCE_KEY)
 
 
-def _arrivals(spark: SparkSession, src: StreamSources, statements: bool, register: bool) -> DataFrame:
+def _arrivals(spark: SparkSession, src: StreamSources, statements: bool, register: bool, bookings: bool = False) -> DataFrame:
     """One stream of all arriving rows, tagged by ``kind``, as a union of file streams."""
     parts = []
     if statements and src.archives:
@@ -156,6 +164,8 @@ def _arrivals(spark: SparkSession, src: StreamSources, statements: bool, registe
     if register and src.register:
         reg = src.read(spark, src.register)
         parts.append(reg.select(F.lit("register").alias("kind"), *[F.col(c).alias(f"r_{c}") for c in REGISTER_COLUMNS]))
+    if bookings and src.bookings:
+        parts.append(src.read(spark, src.bookings).select(F.lit("booking").alias("kind"), F.col("row_no").alias("booked_row_no"), "booked_at"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p, allowMissingColumns=True)
@@ -202,7 +212,7 @@ def _ingest(batch: DataFrame, batch_id: int, src: StreamSources, out: StreamTabl
 def _write_batch(m: MonthEnd, batch_id: int, inputs: Inputs, out: StreamTables) -> tuple[DataFrame, DataFrame]:
     bid = F.lit(batch_id).cast("bigint").alias("batch_id")
     statements = m.statements_with_source.select(
-        *SOURCE_KEY, *STATEMENT_COLUMNS, _group_bucket(F.col("client_name"), F.col("provider_name"), F.col("currency")).alias("group_bucket"), bid)
+        *SOURCE_KEY, "received_at", *STATEMENT_COLUMNS, _group_bucket(F.col("client_name"), F.col("provider_name"), F.col("currency")).alias("group_bucket"), bid)
     typed = m.typed_register.select(
         *TYPED_REGISTER_COLUMNS,
         _group_bucket(strip_account_suffix("account_name"), F.col("provider_name"), F.col("currency")).alias("group_bucket"),
@@ -225,22 +235,33 @@ def _of_groups(rows: DataFrame, groups: DataFrame, client: Column) -> DataFrame:
     return rows.join(groups.toDF("__client", "__provider", "__currency"), same, "left_semi")
 
 
+def _mark_groups(touched: DataFrame, batch_id: int, path: str) -> tuple[DataFrame, DataFrame, list[int]]:
+    """Store which groups this batch works out again. Returns all such marks, this batch's groups and their buckets."""
+    _overwrite(touched.dropna().distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint")), path, ["batch_id"])
+    marks = _read_or_empty(touched.sparkSession, path, "client_name string, provider_name string, currency string, batch_id bigint")
+    groups = marks.filter(F.col("batch_id") == batch_id).select(*GROUP_KEYS)
+    return marks, groups, [r[0] for r in groups.select(_group_bucket(*map(F.col, GROUP_KEYS))).distinct().collect()]
+
+
+def _group_rows(groups: DataFrame, buckets: list[int], new_s: DataFrame, new_r: DataFrame, out: StreamTables) -> tuple[DataFrame, DataFrame]:
+    """All statements in force and all register entries of ``groups``."""
+    spark, in_buckets = groups.sparkSession, F.col("group_bucket").isin(buckets)
+    statements = _in_force(_read_or_empty(spark, out.statements, new_s.schema), out).filter(in_buckets)
+    register = _read_or_empty(spark, out.register, new_r.schema).filter(in_buckets)
+    return _of_groups(statements, groups, F.col("client_name")), _of_groups(register, groups, strip_account_suffix("account_name"))
+
+
 def _refresh(spark: SparkSession, batch_id: int, new_s: DataFrame, new_r: DataFrame, src: StreamSources,
              out: StreamTables, report: bool) -> None:
     """Work out fullness again for the touched groups, and how that changes the months."""
     bid = F.lit(batch_id).cast("bigint").alias("batch_id")
     client = strip_account_suffix("account_name")
-    touched = new_s.select(*GROUP_KEYS).union(new_r.select(client, "provider_name", "currency")).dropna().distinct()
-    _overwrite(touched.select("*", bid), out.fullness_groups, ["batch_id"])
-    marks = _read_or_empty(spark, out.fullness_groups, "client_name string, provider_name string, currency string, batch_id bigint")
-    groups = marks.filter(F.col("batch_id") == batch_id).select(*GROUP_KEYS)
-    buckets = [r[0] for r in groups.select(_group_bucket(*map(F.col, GROUP_KEYS))).distinct().collect()]
-    in_buckets = F.col("group_bucket").isin(buckets)
+    touched = new_s.select(*GROUP_KEYS).union(new_r.select(client, "provider_name", "currency"))
+    marks, groups, buckets = _mark_groups(touched, batch_id, out.fullness_groups)
     if buckets:
-        statements = _in_force(_read_or_empty(spark, out.statements, new_s.schema), out).filter(in_buckets)
-        register = _read_or_empty(spark, out.register, new_r.schema).filter(in_buckets)
-        credits = reconcile.bank_credits(_of_groups(statements, groups, F.col("client_name")).select(*STATEMENT_COLUMNS))
-        full = reconcile.register_fullness(credits, _of_groups(register, groups, client).select(*TYPED_REGISTER_COLUMNS))
+        statements, register = _group_rows(groups, buckets, new_s, new_r, out)
+        credits = reconcile.bank_credits(statements.select(*STATEMENT_COLUMNS))
+        full = reconcile.register_fullness(credits, register.select(*TYPED_REGISTER_COLUMNS))
         _overwrite(full.select("*", bid), out.fullness, ["batch_id"])
     if report:
         _write_changes(spark, batch_id, marks, groups, new_r, src, out)
@@ -273,6 +294,26 @@ def _write_changes(spark: SparkSession, batch_id: int, marks: DataFrame, groups:
     _overwrite(changes.select("*", bid), out.month_changes, ["batch_id"])
 
 
+def _refresh_alerts(batch: DataFrame, batch_id: int, new_s: DataFrame, new_r: DataFrame, out: StreamTables, wait_days: int) -> None:
+    """Work out alerts again for the groups whose statements, entries or bookings have changed."""
+    spark, bid = batch.sparkSession, F.lit(batch_id).cast("bigint").alias("batch_id")
+    new_b = batch.filter(F.col("kind") == "booking").select(F.col("booked_row_no").alias("row_no"), "booked_at", bid)
+    _overwrite(new_b, out.bookings, ["batch_id"])
+    bookings = _read_or_empty(spark, out.bookings, new_b.schema)
+    # A booking may come before its entry or after it.
+    booked = _read_or_empty(spark, out.register, new_r.schema).join(new_b.select("row_no"), "row_no", "left_semi")
+    client = strip_account_suffix("account_name")
+    touched = new_s.select(*GROUP_KEYS)
+    for entries in (new_r, booked):
+        touched = touched.union(entries.select(client, "provider_name", "currency"))
+    _, groups, buckets = _mark_groups(touched, batch_id, out.alert_groups)
+    if buckets:
+        statements, register = _group_rows(groups, buckets, new_s, new_r, out)
+        credits = reconcile.credits_only(statements).select("received_at", *STATEMENT_COLUMNS)
+        late = reconcile.overdue_credits(credits, register.join(bookings.select("row_no", "booked_at"), "row_no", "left"), wait_days)
+        _overwrite(late.select(*GROUP_KEYS, *ALERT_COLUMNS, bid), out.alerts, ["batch_id"])
+
+
 def _run(query_stream: DataFrame, handler, checkpoint: str, trigger: dict) -> StreamingQuery:
     w = query_stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     return w.trigger(**trigger).start()
@@ -321,6 +362,33 @@ def start_month_end_refresh(spark: SparkSession, src: StreamSources, out: Stream
     return _run(_arrivals(spark, src, True, True), handle, out.refresh_checkpoint, trigger or {"availableNow": True})
 
 
+def start_unbooked_alerts(spark: SparkSession, src: StreamSources, out: StreamTables, wait_days: int = 3,
+                          trigger: dict | None = None) -> StreamingQuery:
+    """Ingest everything that arrives and keep the alerts for unbooked credits current."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            new_s, new_r = _ingest(batch, batch_id, src, out)
+            _refresh_alerts(batch, batch_id, new_s, new_r, out, wait_days)
+        finally:
+            batch.unpersist()
+
+    return _run(_arrivals(spark, src, True, True, True), handle, out.alert_checkpoint, trigger or {"availableNow": True})
+
+
+def alerts_table(spark: SparkSession, out: StreamTables, at: datetime | None = None) -> DataFrame:
+    """Alerts raised by the time ``at``, open (``booked_at`` is NULL) or closed; without it, all that ever will be."""
+    columns = "client_name string, provider_name string, currency string, member string, record_no int, " \
+        "received_at timestamp_ntz, deadline timestamp_ntz, booked_at timestamp_ntz, batch_id bigint"
+    marks = spark.read.parquet(out.alert_groups)
+    alerts = _latest(_read_or_empty(spark, out.alerts, columns), marks, GROUP_KEYS).select(*ALERT_COLUMNS)
+    if at is None:
+        return alerts
+    now = F.lit(at.isoformat(" ")).cast("timestamp_ntz")
+    return alerts.filter(F.col("deadline") < now).withColumn("booked_at", F.when(F.col("booked_at") <= now, F.col("booked_at")))
+
+
 def statements_table(spark: SparkSession, out: StreamTables) -> DataFrame:
     return _in_force(spark.read.parquet(out.statements), out).select(*STATEMENT_COLUMNS)
 
@@ -346,11 +414,13 @@ def turnover_table(spark: SparkSession, out: StreamTables) -> DataFrame:
 __all__ = [
     "StreamSources",
     "StreamTables",
+    "alerts_table",
     "fullness_table",
     "register_table",
     "start_month_end_refresh",
     "start_register_ingest",
     "start_statement_ingest",
+    "start_unbooked_alerts",
     "statement_errors_table",
     "statements_table",
     "turnover_table",

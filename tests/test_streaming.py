@@ -37,10 +37,13 @@ def _land(folder, landing, wave, split_files):
     if split_files:
         lines = lines.append_column("__part", pc.bit_wise_and(lines.column("line_no"), 3))
     register = register.append_column("__part", pc.divide(register.column("row_no"), 200))
+    bookings = pq.read_table(f"{folder}/register_bookings.parquet")
+    bookings = bookings.append_column("__part", pc.bit_wise_and(bookings.column("row_no"), 3))
     for name, tbl, key, n in (
         ("archives", archives, "archive_id", 4),
         ("lines", lines, "__part" if split_files else "file_id", 4 if split_files else 6),
         ("register", register, "__part", 7),
+        ("bookings", bookings, "__part", 4),
     ):
         os.makedirs(f"{landing}/{name}", exist_ok=True)
         for i, piece in enumerate(_pieces(tbl, key, n)):
