@@ -8,7 +8,9 @@ time come first. The order changes how much work is done, never a verdict.
 
 from __future__ import annotations
 
+import re
 import time
+import zlib
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -70,11 +72,32 @@ def _shouted(text: str) -> bool:
     return upper > sum(map(str.islower, text))
 
 
+#: Letters of scripts that put no spaces between words: Thai to Burmese, Khmer, Chinese and Japanese.
+_UNSPACED = re.compile("[\u0e00-\u109f\u1780-\u17ff\u3000-\u30ff\u3400-\u9fff\uf900-\ufaff\uff00-\uffef\U00020000-\U0003ffff]+")
+
+
+def _odd_word_length(texts: list[str], counts: dict[str, np.ndarray]) -> np.ndarray:
+    """Words far shorter or longer than any language's, unless most of the text is written without spaces."""
+    chars, words = counts["word_chars"], counts["n_words"]
+    odd = (chars < 2 * words) | (chars > 15 * words)
+    for i in np.flatnonzero(odd):
+        odd[i] = 2 * sum(map(len, _UNSPACED.findall(texts[i]))) < chars[i]
+    return odd
+
+
+def _monotonous(text: str) -> bool:
+    """Compression leaves less than a twentieth: the text says the same over and over, if never in equal lines or runs."""
+    raw = text.encode("utf-8", "replace")
+    return 20 * len(zlib.compress(raw, 1)) < len(raw)
+
+
 #: A rule takes texts and their counts and says which to reject.
 Rule = Callable[[list[str], dict[str, np.ndarray]], np.ndarray]
 RULES: dict[str, Rule] = {
-    "symbols": lambda texts, n: 10 * n["n_symbols"] > n["n_words"],
-    "word length": lambda texts, n: (n["word_chars"] < 2 * n["n_words"]) | (n["word_chars"] > 15 * n["n_words"]),
+    # Ten characters count as a word where a word runs on for longer, as without spaces.
+    "symbols": lambda texts, n: 10 * n["n_symbols"] > np.maximum(n["n_words"], n["word_chars"] // 10),
+    "word length": _odd_word_length,
+    "monotony": lambda texts, n: np.array([_monotonous(t) for t in texts], bool),
     "repeated lines": lambda texts, n: np.array([2 * d > t.count("\n") + 1 for t, d in zip(texts, n["n_dup_lines"].tolist())], bool),
     "stuttering": lambda texts, n: 5 * n["n_same_as_last"] > n["n_words"],
     "upper case": lambda texts, n: np.array([_shouted(t) for t in texts], bool),
