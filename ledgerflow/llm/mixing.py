@@ -14,7 +14,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -27,6 +27,8 @@ TOTAL, MOST = 1.5, 2.0
 #: Words in a block, and blocks in a shard.
 BLOCK_WORDS = 512
 SHARD_BLOCKS = 65_536
+#: Tasks that draw shards, at most; with more shards each takes several.
+MOST_TASKS = 10_000
 WORD = r"[^\x20\x09-\x0D]+"
 #: Documents whose places in their source are counted by one task at a time, about.
 DOCUMENTS_TOGETHER = 20_000
@@ -47,21 +49,32 @@ def target_words(sizes: list[int], weights: list[float], total: float = TOTAL, m
     return targets
 
 
-def draw_counts(slots: list[int], shard_slots: int, seed: int) -> np.ndarray:
-    """How many slots of each source fall to each shard (rows).
+def _drawn(left: np.ndarray, size: int, random: np.random.Generator) -> np.ndarray:
+    """``size`` slots drawn from the sources, none of which gives more than it has left."""
+    counts = np.zeros_like(left)
+    while open_slots := size - int(counts.sum()):
+        rest = left - counts
+        counts += np.minimum(random.multinomial(open_slots, rest / rest.sum()), rest)
+    return counts
 
-    Each shard draws from what is left of the sources, so that all slots are used.
+
+def shard_counts(slots: np.ndarray, shard: int, shard_slots: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many slots of each source fall to ``shard``, and how many to all shards before it.
+
+    The shards are halved again and again, and at each halving a multinomial draw deals
+    out the slots of that part. Its seed is the part's place, so a task finds its own
+    shard's draw in a few steps, knowing no other, and all slots are used.
     """
-    random, left, shards = np.random.default_rng(seed), np.array(slots, np.int64), []
-    while total := int(left.sum()):
-        counts, open_slots = np.zeros_like(left), min(shard_slots, total)
-        while open_slots:
-            rest = left - counts
-            counts += np.minimum(random.multinomial(open_slots, rest / rest.sum()), rest)
-            open_slots = min(shard_slots, total) - int(counts.sum())
-        shards.append(counts)
-        left = left - counts
-    return np.array(shards, np.int64).reshape(len(shards), len(slots))
+    left, before = np.array(slots, np.int64), np.zeros(len(slots), np.int64)
+    low, high = 0, -(-int(left.sum()) // shard_slots)
+    while high - low > 1:
+        middle = (low + high) // 2
+        first = _drawn(left, (middle - low) * shard_slots, np.random.default_rng([seed, low, high]))
+        if shard < middle:
+            left, high = first, middle
+        else:
+            left, before, low = left - first, before + first, middle
+    return left, before
 
 
 def permute(index: np.ndarray, n: np.ndarray, seed: np.ndarray) -> np.ndarray:
@@ -108,19 +121,35 @@ def _placed(documents: DataFrame) -> DataFrame:
     )
 
 
-def _slots(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The block behind each slot that a shard takes from a source."""
-    for batch in batches:
-        for row in batch.itertuples():
-            slot = np.arange(row.first_slot, row.first_slot + row.slots)
-            full, last = divmod(row.source_size, BLOCK_WORDS)
-            turn, index = np.divmod(slot, full + (last > 0))
-            block, inner = index.copy(), index < full
-            block[inner] = permute(index[inner], np.full(inner.sum(), full), row.seed + turn[inner])
-            # The short last block closes each pass, and the target may end within a pass.
-            words = np.where(inner, BLOCK_WORDS, last)
-            words = np.minimum(words, row.target - turn * row.source_size - index * BLOCK_WORDS)
-            yield pd.DataFrame({"shard": row.shard, "number": row.number, "turn": turn, "block": block, "words": words})
+def source_blocks(slot: np.ndarray, source_size: int, target: int, seed: int) -> dict[str, np.ndarray]:
+    """The pass, the block and the words of it behind each slot of a source."""
+    full, last = divmod(source_size, BLOCK_WORDS)
+    turn, index = np.divmod(slot, full + (last > 0))
+    block, inner = index.copy(), index < full
+    block[inner] = permute(index[inner], np.full(inner.sum(), full), seed + turn[inner])
+    # The short last block closes each pass, and the target may end within a pass.
+    words = np.where(inner, BLOCK_WORDS, last)
+    return {"turn": turn, "block": block, "words": np.minimum(words, target - turn * source_size - index * BLOCK_WORDS)}
+
+
+def _slots(spark: SparkSession, sizes: list[int], targets: list[int], seed: int) -> DataFrame:
+    """Every shard's slots: ``shard``, ``number`` (of the source), ``turn``, ``block`` and ``words``."""
+    slots = np.array([
+        target // max(size, 1) * -(-size // BLOCK_WORDS) + -(-(target % max(size, 1)) // BLOCK_WORDS) for size, target in zip(sizes, targets)
+    ], np.int64)
+    shards = -(-int(slots.sum()) // SHARD_BLOCKS)
+
+    def of_shards(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard in batch["id"]:
+                counts, before = shard_counts(slots, shard, SHARD_BLOCKS, seed)
+                for number in np.flatnonzero(counts):
+                    slot = np.arange(before[number], before[number] + counts[number])
+                    found = source_blocks(slot, sizes[number], targets[number], (seed * 1_000_003 + int(number)) << 20)
+                    yield pd.DataFrame({"shard": shard, "number": number, **found})
+
+    numbers = spark.range(0, shards, 1, max(1, min(shards, MOST_TASKS)))
+    return numbers.mapInPandas(of_shards, "shard long, number long, turn long, block long, words long")
 
 
 class Mix:
@@ -144,17 +173,7 @@ class Mix:
         found = sorted(placed.groupBy("source").agg(F.sum("size")).collect(), key=lambda r: (r[0] is None, r[0] or ""))
         sizes = [size for _, size in found]
         targets = target_words(sizes, [weights[i % len(weights)] for i in range(len(sizes))], total, most)
-        plan = pd.DataFrame({"number": range(len(sizes)), "source_size": sizes, "target": [round(t) for t in targets]})
-        whole = plan["source_size"].clip(lower=1)
-        in_pass = -(-plan["source_size"] // BLOCK_WORDS)
-        slots = plan["target"] // whole * in_pass + -(-(plan["target"] % whole) // BLOCK_WORDS)
-        counts = draw_counts(slots.tolist(), SHARD_BLOCKS, seed)
-        shard, number = np.nonzero(counts)
-        first = (np.cumsum(counts, axis=0) - counts)[shard, number]
-        drawn = plan.iloc[number].assign(shard=shard, slots=counts[shard, number], first_slot=first, seed=(seed * 1_000_003 + number) << 20)
-        columns = ["shard", "number", "source_size", "target", "slots", "first_slot", "seed"]
-        draws = spark.createDataFrame(drawn[columns].astype("int64").to_numpy().tolist(), ", ".join(f"{c} long" for c in columns))
-        slots_table = draws.repartition("shard", "number").mapInPandas(_slots, "shard long, number long, turn long, block long, words long")
+        slots = _slots(spark, sizes, [round(t) for t in targets], seed)
 
         sources = spark.createDataFrame(
             [(name, i, size, float(target)) for i, ((name, size), target) in enumerate(zip(found, targets))], "name string, number int, source_size long, target double"
@@ -166,9 +185,9 @@ class Mix:
         parts = self.documents.where("size > 0").select("doc_id", "row_key", "number", "place", "size", F.explode(blocks).alias("block"))
         first = F.greatest(F.lit(0), F.col("block") * width - F.col("place"))
         last = F.least("size", F.col("block") * width + F.col("words") - F.col("place"))
-        # Slots grow with the corpus, which the planner can't see from the few draws: never broadcast them.
+        # Slots grow with the corpus, which the planner can't see from the few shards: never broadcast them.
         self.pieces = (
-            slots_table.hint("merge").join(parts, ["number", "block"])
+            slots.hint("merge").join(parts, ["number", "block"])
             .select("shard", "number", "turn", "doc_id", "row_key", "place", first.alias("first"), last.alias("last"))
             .where("last > first")
         )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
@@ -146,6 +148,36 @@ def test_quality_keeps_prose_and_drops_junk(spark):
     assert {r["doc_id"] for r in found.where("kept").collect()} == {0}
 
 
+def test_scripts_without_spaces_are_judged_fairly(spark):
+    clauses = ["春天来了我们一起去河边看花和老朋友见面", "他说今年的雨水比往年多了许多田里很好", "กรุงเทพเป็นเมืองใหญ่ที่มีผู้คนมากมาย"]
+    texts = ["。\n".join(f"{clauses[i % 3]}第{i}句" for i in range(40)), "。\n".join(f"{clauses[0]}{i}{'' if i % 8 else '%'}" for i in range(30)), " ".join(f"{i:x}" * 20 for i in range(40))]
+    found = quality.judge_quality(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"] for r in found.where("kept").collect()} == {0, 1}
+
+
+def test_cascade_keeps_what_every_rule_keeps(odd_documents, rows):
+    draw = random.Random(3)
+    prose = " ".join(draw.choice(["sea", "wind", "Gulls", "row", "tower", "noon"]) for _ in range(150))
+    texts = [r["text"] or "" for r in rows] + [prose, prose.upper(), "|".join(prose.split(" ")), prose.replace(" ", " % ")]
+    counts = quality.count_features(pa.array(texts, pa.string()))
+    bad = quality.base_failed(counts)
+    for rule in quality.RULES.values():
+        bad = bad | rule(texts, counts)
+    frame = odd_documents.sparkSession.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r["doc_id"]: r["kept"] for r in quality.judge_quality(frame).collect()}
+    assert found == {i: not b for i, b in enumerate(bad.tolist())} and len(set(found.values())) == 2
+
+
+def test_shards_take_every_slot_once():
+    for slots in ([700, 0, 41, 3000], [5], [64], [65, 1]):
+        before = np.zeros(len(slots), np.int64)
+        for shard in range(-(-sum(slots) // 64)):
+            counts, earlier = mixing.shard_counts(np.array(slots), shard, 64, seed=7)
+            assert (earlier == before).all() and (counts >= 0).all() and counts.sum() == min(64, sum(slots) - before.sum())
+            before = before + counts
+        assert before.tolist() == slots
+
+
 def test_mix(odd_documents, rows):
     mix = mixing.Mix(odd_documents)
     found = rows_of(mix.amounts())
