@@ -19,7 +19,7 @@ def two_sided_reconciliation(credits: DataFrame, typed: DataFrame) -> DataFrame:
     Among rows equal in client, bank, currency, amount and time, the first credit takes
     the first entry, the second the second, and so on. Both sides are dealt out together
     by those columns, so pairing them needs no join. Rows with a NULL in one of them can
-    have no partner and are not dealt out at all.
+    have no partner and stay alone.
     """
     no_entry, no_credit = F.lit(None).cast("bigint"), F.lit(None)
     c = credits.select(
@@ -34,15 +34,18 @@ def two_sided_reconciliation(credits: DataFrame, typed: DataFrame) -> DataFrame:
     for key in MATCH_KEYS:
         rows = rows.withColumn("complete", F.col("complete") & F.col(key).isNotNull())
     is_entry = F.col("register_row_no").isNotNull()
-    turn = Window.partitionBy(*MATCH_KEYS, is_entry).orderBy("member", "record_no", "register_row_no")
+    place = ["member", "record_no", "register_row_no"]
+    # A row without a partner is a group of its own, so such rows spread over all tasks.
+    rows = rows.select(*place, *MATCH_KEYS, F.when(~F.col("complete"), F.struct(*place)).alias("alone"))
+    keys = [*MATCH_KEYS, "alone"]
+    turn = Window.partitionBy(*keys, is_entry).orderBy(*place)
     paired = (
-        rows.filter("complete").repartition(*MATCH_KEYS).withColumn("turn", F.row_number().over(turn))
-        .groupBy(*MATCH_KEYS, "turn")
-        .agg(*[F.max(x).alias(x) for x in ("member", "record_no", "register_row_no")])
+        rows.repartition(*keys).withColumn("turn", F.row_number().over(turn))
+        .groupBy(*keys, "turn")
+        .agg(*[F.max(x).alias(x) for x in place])
     )
     status = F.when(F.col("register_row_no").isNull(), "credit_only").when(F.col("record_no").isNull(), "entry_only").otherwise("paired")
-    columns = ["member", "record_no", "register_row_no", status.alias("status"), "provider_name", "currency", "datetime", "amount"]
-    return paired.select(*columns).unionByName(rows.filter(~F.col("complete")).select(*columns))
+    return paired.select(*place, status.alias("status"), "provider_name", "currency", "datetime", "amount")
 
 
 def _plain(text: Column) -> Column:

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+
+from ledgerflow.operators import statements
 from ledgerflow.plans.pipeline import MonthEnd
 from ledgerflow.plans import jobs
 
@@ -36,3 +39,26 @@ def test_fee_carry_uses_one_bucketed_window(spark, sf001):
     plan = _plan(jobs.next_movement(spark, sf001))
     assert plan.count("Window [lead(debit") == 1
     assert plan.count("Window [lead(__first") == 1
+
+
+def test_pairing_reads_the_register_once(spark, sf001):
+    spark.catalog.clearCache()
+    plan = _plan(jobs.two_sided_reconciliation(spark, sf001)).split("== Initial Plan ==")[-1]
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "register_entries" in line]
+    assert len(scans) == 1
+
+
+def test_record_parsing_is_small_enough_to_be_compiled(spark, sf001):
+    """The JVM only interprets methods of more than 8000 bytes, which is many times slower."""
+    m = MonthEnd(spark, sf001)
+    records = spark.createDataFrame(m.records.limit(5).collect(), m.records.schema)
+    headers = spark.createDataFrame([], m.headers.schema)
+    raw = statements.raw_statements(records, headers.hint("broadcast"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        code = spark._jvm.PythonSQLUtils.explainString(raw._jdf.queryExecution(), "codegen")
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
