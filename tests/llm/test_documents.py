@@ -211,3 +211,11 @@ def test_empty_tables(odd_documents):
     assert quality.judge_quality(none).count() == 0
     assert mixing.Mix(none).amounts().count() == 0
     assert mixing.mixed_documents(none).count() == 0
+
+
+def test_texts_are_cut_in_slices():
+    """Made-up texts, larger together than one slice."""
+    texts = [f"{i} first  " + "x" * 1_500_000 + f"\tlast{i}" for i in range(7)]
+    runs = [[{"turn": 0, "first": 0, "last": 2}, {"turn": 1, "first": 3, "last": 4}] for _ in texts]
+    found = mixing._cut_text.func(pa.array(texts), pa.array(runs))
+    assert found.to_pylist() == [[f"{i} first", f"last{i}"] for i in range(7)]
