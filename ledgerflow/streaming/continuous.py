@@ -143,9 +143,14 @@ def _latest(rows: DataFrame, marks: DataFrame, keys: Sequence[str], upto: int |
     """``rows`` less those of batches after which their ``keys`` were worked out again, as of batch ``upto``."""
     if upto is not None:
         rows, marks = (df.filter(F.col("batch_id") <= upto) for df in (rows, marks))
+    newest = marks.agg(F.max("batch_id")).first()[0]
+    if newest is None:
+        return rows
+    # No mark is later than the newest batch, so only rows of earlier ones have to meet the marks.
     last = marks.groupBy(*keys).agg(F.max("batch_id").alias("__last"))
     current = F.col("__last").isNull() | (F.col("batch_id") >= F.col("__last"))
-    return rows.join(last, list(keys), "left").filter(current).drop("__last")
+    earlier = rows.filter(F.col("batch_id") < newest).join(last, list(keys), "left").filter(current).drop("__last")
+    return earlier.unionByName(rows.filter(F.col("batch_id") >= newest))
 
 
 def _in_force(rows: DataFrame, out: StreamTables) -> DataFrame:

@@ -114,3 +114,19 @@ def test_streamed_errors_equal_batch(streamed, spark):
         validation.statement_validation_errors(m.raw_statements, m.inputs.currency_codes), cols)
     assert _multiset(r_err, cols) == _multiset(
         validation.register_validation_errors(m.inputs.register, m.inputs.currency_codes), cols)
+
+
+def test_rows_of_the_newest_batch_are_read_without_a_shuffle(spark):
+    folder = tempfile.mkdtemp(prefix="run-")
+    rows = spark.createDataFrame([("a", 1, 0), ("b", 2, 0), (None, 3, 0), ("a", 4, 1), ("c", 5, 1)], "key string, n int, batch_id bigint")
+    marks = spark.createDataFrame([("a", 0), ("b", 0), ("a", 1), ("c", 1)], "key string, batch_id bigint")
+    rows.write.partitionBy("batch_id").parquet(f"{folder}/rows")
+    marks.write.partitionBy("batch_id").parquet(f"{folder}/marks")
+    rows, marks = spark.read.parquet(f"{folder}/rows"), spark.read.parquet(f"{folder}/marks")
+    assert sorted(r["n"] for r in c._latest(rows, marks, ["key"]).collect()) == [2, 3, 4, 5]
+    assert sorted(r["n"] for r in c._latest(rows, marks, ["key"], 0).collect()) == [1, 2, 3]
+    assert sorted(r["n"] for r in c._latest(rows, marks.limit(0), ["key"]).collect()) == [1, 2, 3, 4, 5]
+    first = c._latest(rows.filter("batch_id = 1"), marks, ["key"])
+    first.collect()
+    final = first._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert "Exchange" not in final and "Join" not in final
