@@ -8,7 +8,7 @@ from collections import Counter
 
 import pytest
 
-from ledgerflow.plans import jobs
+from ledgerflow.plans import jobs, pipeline
 from ledgerflow.sources import archives
 
 
@@ -30,6 +30,24 @@ def test_members_are_unzipped_once(spark, sf001, monkeypatch, job):
     assert opened and set(opened.values()) == {1}
 
 
+def test_lines_are_summed_up_once(spark, sf001, monkeypatch):
+    """Records of one line, longer ones and delimiters all follow from the same summary of the lines."""
+    spark.catalog.clearCache()
+    seen = tempfile.mkdtemp(prefix="run-")
+    line_blocks = pipeline.line_blocks
+
+    def counted(batches):
+        for batch in batches:
+            with open(os.path.join(seen, str(os.getpid())), "a") as log:
+                log.writelines(f"{line}\n" for line in batch.select(["source", "source_id", "member", "line_no"]).to_pylist())
+            yield batch
+
+    monkeypatch.setattr(pipeline, "line_blocks", lambda windowed: line_blocks(windowed.mapInArrow(counted, windowed.schema)))
+    jobs.consolidate_statements(spark, sf001).collect()
+    read = Counter(line for name in os.listdir(seen) for line in open(os.path.join(seen, name)))
+    assert read and set(read.values()) == {1}
+
+
 def test_a_member_with_one_long_line_and_without_a_last_line_break():
     long = "x" * 3_000_000
     assert list(archives._pieces([long + "\n", "end"])) == [(long, False), ("end", False)]
