@@ -10,7 +10,7 @@ outputs of the run before it in force.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import audit as audit_ops
 from ledgerflow.operators import reconcile, reports, validation
@@ -35,16 +35,15 @@ def run_month_end(spark: SparkSession, folder: str, m: MonthEnd | None = None) -
     """Run every stage, writing each output; returns Report 1 as published."""
     m = m or MonthEnd(spark, folder)
     run = new_version(m.path("month_end"))
-    tariffs, providers, codes = m.inputs.tariffs, m.inputs.providers, m.inputs.currency_codes
+    tariffs, providers = m.inputs.tariffs, m.inputs.providers
 
-    save(validation.statement_validation_errors(m.raw_statements, codes), f"{run}/statement_validation_errors")
-    # Both tables are validated as they are written, so the verdict costs no further pass.
-    seen, read = Observation(), Observation()
-    statements = save(cast_statements(validation.counted_statements(m.raw_statements, codes, seen)), f"{run}/statements")
+    statement_errors = save(m.statement_errors, f"{run}/statement_validation_errors")
+    statements = save(cast_statements(m.raw_statements), f"{run}/statements")
+    register_errors = save(m.register_errors, f"{run}/register_validation_errors")
     m.release()
-    save(validation.register_validation_errors(m.inputs.register, codes), f"{run}/register_validation_errors")
-    register = save(typed_register(validation.counted_register(m.inputs.register, codes, read)), f"{run}/register")
-    save(validation.observed_summary(spark, seen, read), f"{run}/validation_summary")
+    register = save(typed_register(m.inputs.register), f"{run}/register")
+    # The written tables hold a row per row and per error, so the verdict needs no further checks.
+    save(validation.counted_summary(spark, statements, statement_errors, register, register_errors), f"{run}/validation_summary")
 
     fullness = save(reconcile.register_fullness(reconcile.bank_credits(statements, m.bucket), register), f"{run}/register_fullness")
     audit = save(audit_ops.commission_audit(fullness, tariffs), f"{run}/commissions")

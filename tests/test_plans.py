@@ -41,6 +41,12 @@ def test_fee_carry_uses_one_bucketed_window(spark, sf001):
     assert plan.count("Window [lead(__first") == 1
 
 
+def test_rows_that_pass_get_no_list_of_failures(spark, sf001):
+    # Passing rows are filtered out first; the few others need no interpreted function over their list.
+    plan = _plan(MonthEnd(spark, sf001).register_errors)
+    assert "Generate explode" in plan and "lambdafunction" not in plan
+
+
 def test_pairing_reads_the_register_once(spark, sf001):
     spark.catalog.clearCache()
     plan = _plan(jobs.two_sided_reconciliation(spark, sf001)).split("== Initial Plan ==")[-1]

@@ -173,7 +173,7 @@ def test_strict_gate_runs_the_month_end_on_accepted_input(spark, sf001, m):
     assert [tuple(r) for r in found] == [(*r, True) for r in expected]
     run = current_version(spark, m.path("month_end"))
     assert run != before and spark.read.parquet(f"{run}/reports/Report 1").count() > 0
-    # The verdict counted while writing is that of a pass of its own.
+    # The verdict from the written tables is that of a pass of its own.
     assert sorted(spark.read.parquet(f"{run}/validation_summary").collect()) == sorted(expected)
 
 
