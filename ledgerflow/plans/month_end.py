@@ -60,8 +60,7 @@ def run_month_end_strict(spark: SparkSession, folder: str, max_error_share: floa
     verdict rows are the only data brought to the driver.
     """
     m = MonthEnd(spark, folder)
-    summary = validation.validation_summary(m.raw_statements, m.inputs.register, m.inputs.currency_codes)
-    rows = summary.collect()
+    rows = validation.counted_summary(spark, m.raw_statements, m.statement_errors, m.inputs.register, m.register_errors).collect()
     validation.require_accepted(rows, max_error_share)
     run_month_end(spark, folder, m)
     return spark.createDataFrame([(*r, True) for r in rows], f"{validation.SUMMARY_SCHEMA}, is_accepted boolean")

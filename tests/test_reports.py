@@ -177,6 +177,16 @@ def test_strict_gate_runs_the_month_end_on_accepted_input(spark, sf001, m):
     assert sorted(spark.read.parquet(f"{run}/validation_summary").collect()) == sorted(expected)
 
 
+def test_strict_gate_checks_each_table_once(spark, sf001, monkeypatch):
+    """The verdict, the error tables and the written summary come from one pass of checks."""
+    checked = []
+    for name in ("statement_checks", "register_checks"):
+        checks = getattr(validation, name)
+        monkeypatch.setattr(validation, name, lambda df, name=name, checks=checks: checked.append(name) or checks(df))
+    jobs.strict_validation_gate(spark, sf001, max_error_share=1)
+    assert sorted(checked) == ["register_checks", "statement_checks"]
+
+
 def test_one_id_on_a_third_of_the_register(spark, sf001, m):
     """Made-up register in which every third entry has the same transaction id."""
     same = F.when(F.col("row_no") % 3 == 0, "T").otherwise(F.col("transaction_id"))
